@@ -169,6 +169,11 @@ def _refine(spark, values, brackets, group_cols, group_fields, accuracy, result)
     return next_open
 
 
+def lerp(a: float, b: float, t: float) -> float:
+    """Linear interpolation between neighbouring order statistics, exact at both ends."""
+    return b - (b - a) * (1.0 - t) if t >= 0.5 else a + (b - a) * t
+
+
 def interpolated_quantiles(
     long_df: DataFrame,
     group_cols: Sequence[str],
@@ -207,7 +212,7 @@ def interpolated_quantiles(
                 value = a
             else:
                 b = stats[(g, min(lo + 1, n - 1))]
-                value = (a + b) / 2.0 if frac == 0.5 else a + (b - a) * frac
+                value = (a + b) / 2.0 if p == 0.5 else lerp(a, b, frac)
             out[(g, p)] = (value, n)
     return out
 

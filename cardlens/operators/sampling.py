@@ -24,7 +24,7 @@ _UNIT = float(2**53)
 def seeded_uniform(seed: int, *cols: str):
     """A uniform number in [0, 1) from a seeded 64-bit hash of the given columns."""
     h = F.xxhash64(F.lit(int(seed)), *[F.col(c) for c in cols])
-    return F.bitwise_and(h, F.lit((1 << 53) - 1)).cast("double") / F.lit(_UNIT)
+    return h.bitwiseAND(F.lit((1 << 53) - 1)).cast("double") / F.lit(_UNIT)
 
 
 def chronological_holdout(features: DataFrame, test_size: float = 0.2) -> DataFrame:
