@@ -35,11 +35,12 @@ def knn_neighbours(
     n_train = train.count()
     t_blocks = max(1, -(-n_train // train_block))
     q_blocks = query_blocks or max(1, int(spark.conf.get("spark.sql.shuffle.partitions")))
-    t = with_positions(train.select(F.col(id_col).alias("_id"), *features), ["_id"], "_p").withColumn(
+    # Fresh column ids on both sides: queries and training rows may share lineage.
+    t = with_positions(train.select(F.col(id_col).alias("_id"), *[F.col(f).alias(f) for f in features]), ["_id"], "_p").withColumn(
         "_tb", F.pmod(F.col("_p"), F.lit(t_blocks)).cast("int")
     )
     t = t.withColumn("_qb", F.explode(F.sequence(F.lit(0), F.lit(q_blocks - 1)))).drop("_p")
-    q = queries.select(F.col(id_col).alias("_id"), *features).withColumn("_qb", F.pmod(F.xxhash64("_id"), F.lit(q_blocks)).cast("int"))
+    q = queries.select(F.col(id_col).alias("_id"), *[F.col(f).alias(f) for f in features]).withColumn("_qb", F.pmod(F.xxhash64("_id"), F.lit(q_blocks)).cast("int"))
     q = q.withColumn("_tb", F.explode(F.sequence(F.lit(0), F.lit(t_blocks - 1))))
 
     def _top_k(q: pd.DataFrame, t: pd.DataFrame, features: list[str], k: int, chunk: int = 16) -> pd.DataFrame:
