@@ -1,6 +1,6 @@
 """The three data layers of one feed, built once per session and reused.
 
-Each layer is materialised once (reliable checkpoint in the cluster's
+Each layer is materialised once (written as Parquet under the cluster's
 checkpoint folder, or a memory-and-disk cache when none is set), so the
 many reports and models built on a layer do not recompute the shuffles
 below it.
@@ -8,6 +8,7 @@ below it.
 
 from __future__ import annotations
 
+import uuid
 from functools import cached_property
 
 from pyspark import StorageLevel
@@ -21,8 +22,17 @@ _MEMO: dict[tuple[int, str], "DataLayers"] = {}
 
 
 def materialise(df: DataFrame) -> DataFrame:
-    if checkpoint_dir(df.sparkSession) is not None:
-        return df.checkpoint(eager=True)
+    """Compute ``df`` once and cut its lineage.
+
+    With a cluster checkpoint folder the rows are written there as Parquet
+    and read back (one job, and later reads prune columns); without one they
+    are cached in memory and on local disk.
+    """
+    folder = checkpoint_dir(df.sparkSession)
+    if folder is not None:
+        target = f"{folder.rstrip('/')}/cardlens-{uuid.uuid4().hex}"
+        df.write.parquet(target)
+        return df.sparkSession.read.parquet(target)
     df = df.persist(StorageLevel.MEMORY_AND_DISK)
     df.count()
     return df
