@@ -127,7 +127,9 @@ def fit_logistic(
     return LinearModel(features, beta)
 
 
-def fit_linear_svm(df: DataFrame, features: Sequence[str], label: str, l2: float, positive_weight: float = 1.0) -> LinearModel:
+def fit_linear_svm(
+    df: DataFrame, features: Sequence[str], label: str, l2: float, positive_weight: float = 1.0, max_iter: int = 500
+) -> LinearModel:
     """Weighted hinge loss / n + l2 * |w|^2 / 2 with MLlib's LinearSVC (labels: class > 0 is positive)."""
     from pyspark.ml.classification import LinearSVC
     from pyspark.ml.feature import VectorAssembler
@@ -141,7 +143,7 @@ def fit_linear_svm(df: DataFrame, features: Sequence[str], label: str, l2: float
     assembled = VectorAssembler(inputCols=list(features), outputCol="_x").transform(rows)
     svc = LinearSVC(
         featuresCol="_x", labelCol="_y", weightCol="_w", regParam=reg, standardization=False,
-        fitIntercept=True, maxIter=500, tol=1e-10, aggregationDepth=2,
+        fitIntercept=True, maxIter=max_iter, tol=1e-10, aggregationDepth=2,
     )
     model = svc.fit(assembled)
     return LinearModel(features, np.concatenate([[model.intercept], model.coefficients.toArray()]))

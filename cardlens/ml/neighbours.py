@@ -92,7 +92,8 @@ def average_linkage(points: DataFrame, group: str, features: Sequence[str], chun
     pairs = spark.createDataFrame([(a, b) for i, a in enumerate(groups) for b in groups[i + 1 :]], f"group_a {points.schema[group].dataType.simpleString()}, group_b {points.schema[group].dataType.simpleString()}")
     left = points.join(F.broadcast(pairs), F.col(group) == F.col("group_a")).select("group_a", "group_b", *features)
     fresh = points.select(*[F.col(c).alias(c) for c in points.columns])
-    right = fresh.join(F.broadcast(pairs), F.col(group) == F.col("group_b")).select("group_a", "group_b", *features)
+    fresh_pairs = pairs.select(F.col("group_a").alias("group_a"), F.col("group_b").alias("group_b"))
+    right = fresh.join(F.broadcast(fresh_pairs), F.col(group) == F.col("group_b")).select("group_a", "group_b", *features)
 
     def mean_distance(key, a: pd.DataFrame, b: pd.DataFrame) -> pd.DataFrame:
         ax, bx = a[features].to_numpy(dtype=float), b[features].to_numpy(dtype=float)

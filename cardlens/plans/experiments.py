@@ -57,7 +57,9 @@ def _classifier(name: str, params: dict) -> Callable[[DataFrame, DataFrame], Fit
             return out(scored, F.col("_score"), 0.5), forests.forest_importances(m, feats)
     elif name == "linear_svm":
         def fit(train, rows):
-            m = linear.fit_linear_svm(train, feats, "class", params.get("regularization_strength", 0.01), params.get("class_weight", 1.0))
+            m = linear.fit_linear_svm(
+                train, feats, "class", params.get("regularization_strength", 0.01), params.get("class_weight", 1.0), max_iter=100
+            )
             return out(rows, m.score(), 0.0), None
     elif name == "knn":
         def fit(train, rows):
