@@ -4,9 +4,11 @@ Spark runs an unpartitioned window in a single task, which does not scale.
 These operators keep the work spread out:
 
 * ``with_positions`` range-partitions on the order key (Spark samples the key,
-  so a value shared by many rows is split by the tie-breaking columns), counts
-  the rows of each range partition, turns the counts into offsets on that tiny
-  table and broadcasts them back, so ``position = offset + index in partition``.
+  so a value shared by many rows is split by the tie-breaking columns), tags
+  rows with their partition and index, writes them once to the checkpoint
+  folder, counts the rows of each partition, turns the counts into offsets on
+  that tiny table and broadcasts them back:
+  ``position = offset + index in partition``.
 * ``block_frame`` cuts the positions into blocks of ``block_size`` rows and
   copies the last ``lookback`` rows of each block into the next one, so a
   bounded look-back window can run per block and the copies are dropped after.
@@ -16,11 +18,14 @@ These operators keep the work spread out:
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from cardlens.session import checkpoint_dir
+
 DEFAULT_BLOCK = 262_144
 
 _PID = "_seq_pid"
@@ -39,14 +44,27 @@ def with_positions(df: DataFrame, order: Sequence[Column | str], position: str =
 
     The order must be unique, or rows tied on it must be identical, for the
     result not to depend on how the input is split.
+
+    The partition counts and the rows must see the same range partitioning.
+    With a cluster checkpoint folder the tagged rows are written there once
+    and both read the written copy; the counts then only scan the partition
+    id column. Without one, the number of range partitions is fixed so that
+    adaptive execution cannot coalesce the two reads differently.
     """
+    spark = df.sparkSession
     keys = _as_order(order)
+    parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
     ranged = (
-        df.repartitionByRange(*keys)
+        df.repartitionByRange(parts, *keys)
         .sortWithinPartitions(*keys)
         .withColumn(_PID, F.spark_partition_id())
         .withColumn(_RID, F.monotonically_increasing_id())
     )
+    folder = checkpoint_dir(spark)
+    if folder is not None:
+        target = f"{folder.rstrip('/')}/cardlens-positions-{uuid.uuid4().hex}"
+        ranged.write.parquet(target)
+        ranged = spark.read.parquet(target)
     counts = ranged.groupBy(_PID).agg(F.count(F.lit(1)).alias("_n"))
     offsets = counts.select(
         _PID,
@@ -97,8 +115,16 @@ def running_sums(
     Groups may be arbitrarily large: range partitions split them, and the
     totals of earlier partitions are added from a small offset table.
     """
+    spark = df.sparkSession
     keys = [F.col(g).asc() for g in group] + _as_order(order)
-    ranged = df.repartitionByRange(*keys).withColumn(_PID, F.spark_partition_id())
+    parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    ranged = df.repartitionByRange(parts, *keys).withColumn(_PID, F.spark_partition_id())
+    folder = checkpoint_dir(spark)
+    if folder is not None:
+        # Totals and rows must see the same partitioning: both read one written copy.
+        target = f"{folder.rstrip('/')}/cardlens-sums-{uuid.uuid4().hex}"
+        ranged.write.parquet(target)
+        ranged = spark.read.parquet(target)
     part_totals = ranged.groupBy(_PID, *group).agg(*[F.sum(v).alias(f"_t_{v}") for v in values])
     earlier = Window.partitionBy(*group).orderBy(_PID).rowsBetween(Window.unboundedPreceding, -1)
     offsets = part_totals.select(
