@@ -31,6 +31,7 @@ class _Bracket:
     below: int  # values strictly below lo
     size: int  # values in [lo, hi]
     ranks: list[int] = field(default_factory=list)
+    parent: "_Bracket | None" = None
 
 
 def _in_bracket(value, lo, hi):
@@ -139,7 +140,7 @@ def _refine(spark, values, brackets, group_cols, group_fields, accuracy, result)
             key = (b.group, lo, hi)
             cand = candidates.setdefault(key, _Bracket(b.group, lo, hi, 0, 0, []))
             cand.ranks.append(k)
-            cand.parent = b  # type: ignore[attr-defined]
+            cand.parent = b
     if not candidates:
         return []
     cands = list(candidates.values())
@@ -163,7 +164,7 @@ def _refine(spark, values, brackets, group_cols, group_fields, accuracy, result)
         if ok:
             next_open.append(_Bracket(c.group, c.lo, c.hi, below, inside, ok))
         if bad:
-            parent = c.parent  # type: ignore[attr-defined]
+            parent = c.parent
             # The approximate bounds missed: keep the parent bracket for these ranks.
             next_open.append(_Bracket(parent.group, parent.lo, parent.hi, parent.below, parent.size, bad))
     return next_open

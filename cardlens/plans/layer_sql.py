@@ -1,4 +1,4 @@
-"""Reference SQL of the data layers, in DuckDB's dialect, over the feed table.
+"""SQL statements of what each data layer holds, in DuckDB's dialect, over the feed table.
 
 These are test oracles: plain window-function and GROUP BY statements of what
 each layer holds, run by DuckDB over ``card_transactions`` registered as a
