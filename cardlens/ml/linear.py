@@ -4,8 +4,8 @@ Each pass aggregates a (d+1)-vector and a (d+1)x(d+1) matrix: every Arrow
 batch computes its partial sums with NumPy inside ``mapInPandas`` and Spark
 adds them up by cell, so only the small matrix reaches the driver, where the
 Newton step is solved. Ridge regression needs one pass; weighted logistic
-regression converges in a few Newton passes. The linear SVM uses MLlib's
-``LinearSVC`` with its penalty rescaled to the same objective.
+regression converges in a few Newton passes; the linear SVM solves a
+smoothed hinge whose smoothing shrinks towards the exact hinge.
 """
 
 from __future__ import annotations
@@ -20,7 +20,9 @@ from pyspark.sql import functions as F
 from cardlens.functions.rowwise import sigmoid
 
 
-def _partial_sums(df: DataFrame, features: Sequence[str], kind: str, beta: np.ndarray | None) -> tuple[np.ndarray, np.ndarray, float]:
+def _partial_sums(
+    df: DataFrame, features: Sequence[str], kind: str, beta: np.ndarray | None, smoothing: float = 1.0
+) -> tuple[np.ndarray, np.ndarray, float]:
     """Sum over rows of (h * x x^T, g * x) with x = [1, features], by model kind.
 
     ``_y`` is the target and ``_w`` the row weight.
@@ -38,6 +40,15 @@ def _partial_sums(df: DataFrame, features: Sequence[str], kind: str, beta: np.nd
             w = pdf["_w"].to_numpy(dtype=float)
             if kind == "ridge":
                 h, g, loss = w, w * y, 0.0
+            elif kind == "svm":
+                # Hinge smoothed to a quadratic on (1 - smoothing, 1) of the margin y * f.
+                z = 1.0 - y * (x @ b)
+                quad = (z > 0) & (z < smoothing)
+                lin = z >= smoothing
+                slope = np.where(lin, 1.0, np.where(quad, z / smoothing, 0.0))
+                h = np.where(quad, w / smoothing, 0.0)
+                g = -w * y * slope
+                loss = float(np.sum(w * np.where(lin, z - smoothing / 2.0, np.where(quad, z * z / (2.0 * smoothing), 0.0))))
             else:
                 z = np.clip(x @ b, -500.0, 500.0)
                 p = 1.0 / (1.0 + np.exp(-z))
@@ -128,22 +139,110 @@ def fit_logistic(
 
 
 def fit_linear_svm(
-    df: DataFrame, features: Sequence[str], label: str, l2: float, positive_weight: float = 1.0, max_iter: int = 500
+    df: DataFrame,
+    features: Sequence[str],
+    label: str,
+    l2: float,
+    positive_weight: float = 1.0,
+    max_iter: int = 10,
+    smoothing_steps: Sequence[float] = (10.0, 1.0, 1e-1, 1e-2, 1e-3, 1e-4, 1e-6),
+    local_limit: int = 200_000,
 ) -> LinearModel:
-    """Weighted hinge loss / n + l2 * |w|^2 / 2 with MLlib's LinearSVC (labels: class > 0 is positive)."""
-    from pyspark.ml.classification import LinearSVC
-    from pyspark.ml.feature import VectorAssembler
+    """Minimise sum(c_i * hinge_i) / n + l2 * |w|^2 / 2, the intercept unpenalised.
+
+    Labels: class above 0 is +1, else -1; c_i is ``positive_weight`` for +1
+    rows. The hinge is smoothed to a quadratic near the margin and the
+    smoothing shrinks step by step, each solved by Newton steps with a
+    backtracking line search from the previous solution; the last step's
+    solution is within its tiny smoothing of the hinge optimum. Training
+    sets of at most ``local_limit`` rows are solved inside one task with the
+    same steps; larger ones take one distributed pass per step.
+    """
+    y = F.when(F.col(label) > 0, F.lit(1.0)).otherwise(F.lit(-1.0))
+    rows = df.select(*features, y.alias("_y"), F.when(y > 0, F.lit(float(positive_weight))).otherwise(F.lit(1.0)).alias("_w"))
+    rows = rows.cache()
+    d = len(features) + 1
+    penalty = np.eye(d) * l2
+    penalty[0, 0] = 0.0
+    beta = np.zeros(d)
+    n = float(rows.count())
+    if n == 0:
+        rows.unpersist()
+        return LinearModel(features, beta)
+    if n <= local_limit:
+        try:
+            return LinearModel(features, _svm_in_task(rows, list(features), l2, max_iter, list(smoothing_steps)))
+        finally:
+            rows.unpersist()
+
+    def evaluate(b, smooth):
+        hess, grad, loss = _partial_sums(rows, features, "svm", b, smooth)
+        value = loss / n + 0.5 * l2 * float(b[1:] @ b[1:])
+        g = grad / n + penalty @ b
+        h = hess / n + penalty
+        return value, g, h + max(1e-10, 1e-8 * float(np.max(np.abs(np.diag(h))))) * np.eye(d)
 
-    y = (F.col(label) > 0).cast("double")
-    rows = df.select(*features, y.alias("_y"), F.when(y == 1, F.lit(float(positive_weight))).otherwise(F.lit(1.0)).alias("_w"))
-    stats = rows.agg(F.count(F.lit(1)).alias("n"), F.sum("_w").alias("sw")).first()
-    if stats["n"] == 0:
-        return LinearModel(features, np.zeros(len(features) + 1))
-    reg = l2 * stats["n"] / stats["sw"]
-    assembled = VectorAssembler(inputCols=list(features), outputCol="_x").transform(rows)
-    svc = LinearSVC(
-        featuresCol="_x", labelCol="_y", weightCol="_w", regParam=reg, standardization=False,
-        fitIntercept=True, maxIter=max_iter, tol=1e-10, aggregationDepth=2,
-    )
-    model = svc.fit(assembled)
-    return LinearModel(features, np.concatenate([[model.intercept], model.coefficients.toArray()]))
+    try:
+        for smooth in smoothing_steps:
+            current, g, h = evaluate(beta, smooth)
+            for _ in range(max_iter):
+                step = np.linalg.solve(h, g)
+                t, accepted = 1.0, False
+                while t > 1e-6:
+                    candidate = beta - t * step
+                    value, g_new, h_new = evaluate(candidate, smooth)
+                    if value <= current:
+                        beta, current, g, h, accepted = candidate, value, g_new, h_new, True
+                        break
+                    t *= 0.5
+                if not accepted or np.max(np.abs(t * step)) <= 1e-10 * max(1.0, np.max(np.abs(beta))):
+                    break
+    finally:
+        rows.unpersist()
+    return LinearModel(features, beta)
+
+
+def _svm_in_task(rows: DataFrame, features: list[str], l2: float, max_iter: int, smoothing_steps: list[float]) -> np.ndarray:
+    """The smoothed-hinge Newton continuation of ``fit_linear_svm`` run in one task."""
+    d = len(features) + 1
+
+    def solve(pdf: pd.DataFrame) -> pd.DataFrame:
+        x = np.column_stack([np.ones(len(pdf)), pdf[features].to_numpy(dtype=float)])
+        y = pdf["_y"].to_numpy(dtype=float)
+        w = pdf["_w"].to_numpy(dtype=float)
+        n = float(len(y))
+        penalty = np.eye(d) * l2
+        penalty[0, 0] = 0.0
+
+        def evaluate(b, smooth):
+            z = 1.0 - y * (x @ b)
+            quad = (z > 0) & (z < smooth)
+            lin = z >= smooth
+            slope = np.where(lin, 1.0, np.where(quad, z / smooth, 0.0))
+            loss = np.sum(w * np.where(lin, z - smooth / 2.0, np.where(quad, z * z / (2.0 * smooth), 0.0)))
+            g = x.T @ (-w * y * slope) / n + penalty @ b
+            hw = np.where(quad, w / smooth, 0.0)
+            h = (x * hw[:, None]).T @ x / n + penalty
+            h = h + max(1e-10, 1e-8 * float(np.max(np.abs(np.diag(h))))) * np.eye(d)
+            return loss / n + 0.5 * l2 * float(b[1:] @ b[1:]), g, h
+
+        beta = np.zeros(d)
+        for smooth in smoothing_steps:
+            current, g, h = evaluate(beta, smooth)
+            for _ in range(max_iter * 3):
+                step = np.linalg.solve(h, g)
+                t, accepted = 1.0, False
+                while t > 1e-9:
+                    candidate = beta - t * step
+                    value, g_new, h_new = evaluate(candidate, smooth)
+                    if value <= current:
+                        beta, current, g, h, accepted = candidate, value, g_new, h_new, True
+                        break
+                    t *= 0.5
+                if not accepted or np.max(np.abs(t * step)) <= 1e-12 * max(1.0, np.max(np.abs(beta))):
+                    break
+        return pd.DataFrame({"k": np.arange(d, dtype=np.int32), "v": beta})
+
+    one = rows.select(F.lit(0).alias("_g"), *features, "_y", "_w")
+    coef = dict(one.groupBy("_g").applyInPandas(solve, "k int, v double").collect())
+    return np.array([coef[i] for i in range(d)])

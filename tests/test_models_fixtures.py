@@ -122,3 +122,21 @@ def test_pca_and_kmeans_on_two_blobs(spark):
 def test_average_linkage_fixture():
     labels = clustering.average_linkage_labels(np.array([[0.0], [1.0], [5.0], [7.0], [20.0]]), 3)
     assert list(labels) == [1, 1, 2, 2, 0]
+
+
+def test_linear_svm_beats_nearby_points(spark):
+    rng = np.random.default_rng(4)
+    x = rng.normal(size=(200, 2))
+    y = (x[:, 0] - 0.5 * x[:, 1] + 0.3 * rng.normal(size=200) > 0).astype(int)
+    df = spark.createDataFrame([(float(a), float(b), int(c)) for (a, b), c in zip(x, y)], "a double, b double, class int")
+    m = linear.fit_linear_svm(df, ["a", "b"], "class", 0.01, positive_weight=3.0)
+    X = np.column_stack([np.ones(200), x])
+    s = np.where(y > 0, 1.0, -1.0)
+    c = np.where(s > 0, 3.0, 1.0)
+
+    def objective(b):
+        return np.mean(c * np.maximum(0, 1 - s * (X @ b))) + 0.005 * b[1:] @ b[1:]
+
+    best = objective(m.coefficients)
+    for _ in range(200):
+        assert objective(m.coefficients + rng.normal(scale=1e-3, size=3)) >= best - 1e-9
