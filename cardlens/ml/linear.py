@@ -227,19 +227,26 @@ def _svm_in_task(rows: DataFrame, features: list[str], l2: float, max_iter: int,
             return loss / n + 0.5 * l2 * float(b[1:] @ b[1:]), g, h
 
         beta = np.zeros(d)
-        for smooth in smoothing_steps:
+        levels = []
+        for a, b in zip(smoothing_steps, smoothing_steps[1:]):
+            levels += list(np.geomspace(a, b, 4)[:-1])
+        levels.append(smoothing_steps[-1])
+        for smooth in levels:
             current, g, h = evaluate(beta, smooth)
-            for _ in range(max_iter * 3):
-                step = np.linalg.solve(h, g)
-                t, accepted = 1.0, False
-                while t > 1e-9:
-                    candidate = beta - t * step
-                    value, g_new, h_new = evaluate(candidate, smooth)
-                    if value <= current:
-                        beta, current, g, h, accepted = candidate, value, g_new, h_new, True
+            for _ in range(max_iter * 5):
+                accepted = False
+                for direction in (np.linalg.solve(h, g), g):
+                    t = 1.0
+                    while t > 1e-12:
+                        candidate = beta - t * direction
+                        value, g_new, h_new = evaluate(candidate, smooth)
+                        if value < current:
+                            beta, current, g, h, accepted = candidate, value, g_new, h_new, True
+                            break
+                        t *= 0.5
+                    if accepted:
                         break
-                    t *= 0.5
-                if not accepted or np.max(np.abs(t * step)) <= 1e-12 * max(1.0, np.max(np.abs(beta))):
+                if not accepted:
                     break
         return pd.DataFrame({"k": np.arange(d, dtype=np.int32), "v": beta})
 
