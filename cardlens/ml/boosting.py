@@ -20,7 +20,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cardlens.functions.rowwise import sigmoid
-from cardlens.ml.trees import Tree, grow_tree
+from cardlens.ml.trees import NODE_SCHEMA, Node, Tree, _local_builder, grow_tree
 from cardlens.operators import splits
 from cardlens.plans.layers import materialise
 
@@ -160,12 +160,63 @@ def fit_gradient_boosting(
     rate: float = 0.05,
     max_depth: int = 2,
     min_samples_split: int = 20,
+    local_limit: int = 200_000,
+    order_col: str = "order_time",
+    id_col: str = "source_row_id",
 ) -> GradientBoosting:
-    """Start at the mean; each round fits a squared-error tree to y - prediction and adds rate times it."""
+    """Start at the mean; each round fits a squared-error tree to y - prediction and adds rate times it.
+
+    Training sets of at most ``local_limit`` rows are boosted inside one task
+    with the same tree rules; larger ones grow each tree as Spark jobs.
+    """
     base_rows = materialise(rows)
-    mean = base_rows.agg(F.avg(label)).first()[0] or 0.0
-    model = GradientBoosting(float(mean), rate)
+    n, mean = base_rows.agg(F.count(F.lit(1)), F.avg(label)).first()
+    model = GradientBoosting(float(mean or 0.0), rate)
+    if n and n <= local_limit:
+        model.trees = _local_boosting(base_rows, list(features), label, float(mean), rounds, rate, max_depth, min_samples_split, order_col, id_col)
+        return model
     for _ in range(rounds):
         residual = base_rows.withColumn("_residual", F.col(label) - model.prediction())
         model.trees.append(grow_tree(residual, features, "_residual", "regression", max_depth, min_samples_split))
     return model
+
+
+def _local_boosting(rows, features, label, mean, rounds, rate, max_depth, min_samples_split, order_col, id_col) -> list[Tree]:
+    """All boosting rounds in one task; returns the fitted trees."""
+    build = _local_builder(features, "regression", max_depth, min_samples_split, 10, 9)
+
+    def predict(nodes: dict, x: np.ndarray) -> np.ndarray:
+        out = np.empty(len(x))
+        for i in range(len(x)):
+            k = 0
+            while nodes[k][1] is not None:
+                f, t = nodes[k][1], nodes[k][2]
+                k = 2 * k + 1 if x[i, f] <= t else 2 * k + 2
+            out[i] = nodes[k][0]
+        return out
+
+    def run(pdf: pd.DataFrame) -> pd.DataFrame:
+        pdf = pdf.sort_values(["_order", "_id"], kind="mergesort").reset_index(drop=True)
+        x = pdf[features].to_numpy(dtype=float)
+        y = pdf["_target"].to_numpy(dtype=float)
+        pred = np.full(len(y), mean)
+        frames = []
+        for r in range(rounds):
+            work = pdf[["_order", "_id", *features]].copy()
+            work["_node"], work["_depth"], work["_y"] = 0, 0, y - pred
+            nodes_df = build(work)
+            nodes = {
+                int(row.node_id): (float(row.value), None if row.feature is None or row.feature != row.feature else features.index(row.feature), row.threshold)
+                for row in nodes_df.itertuples()
+            }
+            pred = pred + rate * predict(nodes, x)
+            nodes_df["round"] = r
+            frames.append(nodes_df)
+        return pd.concat(frames, ignore_index=True)
+
+    one = rows.select(F.lit(0).alias("_g"), F.col(order_col).alias("_order"), F.col(id_col).alias("_id"), *features, F.col(label).alias("_target"))
+    fitted = one.groupBy("_g").applyInPandas(run, NODE_SCHEMA + ", round int").collect()
+    trees = [Tree() for _ in range(rounds)]
+    for r in fitted:
+        trees[r["round"]].nodes[r["node_id"]] = Node(r["node_id"], r["depth"], r["rows"], r["value"], r["feature"], r["threshold"], r["gain"])
+    return trees

@@ -59,6 +59,19 @@ def test_tree_paths_agree(spark, kind):
             assert a.threshold == pytest.approx(b.threshold)
 
 
+def test_gradient_boosting_paths_agree(spark):
+    rng = np.random.default_rng(11)
+    x = rng.normal(size=(300, 2))
+    y = x[:, 0] * 1.5 - x[:, 1] + rng.normal(size=300) * 0.2
+    df = spark.createDataFrame([(i, float(i), float(a), float(b), float(t)) for i, ((a, b), t) in enumerate(zip(x, y))],
+                               "source_row_id long, order_time double, a double, b double, label double")
+    local = boosting.fit_gradient_boosting(df, ["a", "b"], "label", rounds=3, local_limit=10_000)
+    dist = boosting.fit_gradient_boosting(df, ["a", "b"], "label", rounds=3, local_limit=0)
+    a = [r[0] for r in df.orderBy("source_row_id").select(local.prediction()).collect()]
+    b = [r[0] for r in df.orderBy("source_row_id").select(dist.prediction()).collect()]
+    assert a == pytest.approx(b)
+
+
 def test_gradient_boosting_fixture(spark):
     df = spark.createDataFrame([(i, float(i), float(x), 2.0 * x) for i, x in enumerate([1, 2, 3, 4])], "source_row_id long, order_time double, x double, label double")
     model = boosting.fit_gradient_boosting(df, ["x"], "label", rounds=1, rate=0.05, max_depth=1, min_samples_split=2)
