@@ -52,14 +52,17 @@ def floor_negatives(df: DataFrame, columns: tuple[str, ...] = ("time_seconds", "
     return out
 
 
-def clean_transactions(raw: DataFrame, medians: dict[str, float | None] | None = None) -> tuple[DataFrame, dict[str, float | None]]:
+def clean_transactions(
+    raw: DataFrame, medians: dict[str, float | None] | None = None, dedup: DataFrame | None = None
+) -> tuple[DataFrame, dict[str, float | None]]:
     """Cleaned layer from the raw layer, and the medians used.
 
     Dedup, renumber by time (NULL last, ties by raw id) before imputation,
     impute medians taken over the deduplicated rows, floor time and amount.
     Columns: source_row_id, raw_row_id, card_id, time_seconds, amount, class, v1..v28.
+    An already deduplicated frame of ``raw`` may be passed as ``dedup``.
     """
-    dedup = exact_dedup(raw)
+    dedup = exact_dedup(raw) if dedup is None else dedup
     if medians is None:
         medians = column_medians(dedup)
     numbered = time_positions(dedup, "_new_id")

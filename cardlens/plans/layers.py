@@ -38,6 +38,17 @@ def materialise(df: DataFrame) -> DataFrame:
     return df
 
 
+def positioned(df: DataFrame) -> DataFrame:
+    """A layer whose last shuffle is a position pass, which already wrote its rows
+    to the checkpoint folder: what remains is a scan, a broadcast join and
+    projections, so it is not written again. Without a checkpoint folder it is
+    cached like any other layer.
+    """
+    if checkpoint_dir(df.sparkSession) is not None:
+        return df
+    return materialise(df)
+
+
 class DataLayers:
     """Raw, deduplicated, cleaned and feature layers of a feed frame."""
 
@@ -53,7 +64,7 @@ class DataLayers:
 
     @cached_property
     def raw(self) -> DataFrame:
-        return materialise(feed_source.raw_ingest(self.feed))
+        return positioned(feed_source.raw_ingest(self.feed))
 
     @cached_property
     def dedup(self) -> DataFrame:
@@ -65,8 +76,8 @@ class DataLayers:
 
     @cached_property
     def cleaned(self) -> DataFrame:
-        cleaned, _ = cleaning.clean_transactions(self.raw, self.medians)
-        return materialise(cleaned)
+        cleaned, _ = cleaning.clean_transactions(self.raw, self.medians, self.dedup)
+        return positioned(cleaned)
 
     @cached_property
     def amount_stats(self) -> features.AmountStats:
