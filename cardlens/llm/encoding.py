@@ -73,45 +73,55 @@ class TextEncoder:
                     known[pieces[i]] = ids
         return found
 
-    def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        """All ids in one array, and the number of ids of each text (null: 0)."""
+    def _pieces(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray, list[bytes], np.ndarray]:
+        """Bytes of the texts, bounds of texts and pieces in them, ids of each distinct piece, and each piece's number among these."""
         texts = texts.cast(pa.large_string()).fill_null("")
-        if texts.offset:
-            texts = pa.concat_arrays([texts, texts.slice(0, 0)])
         bounds = np.frombuffer(texts.buffers()[1], np.int64)[texts.offset : texts.offset + len(texts) + 1]
-        first, last = int(bounds[0]), int(bounds[-1])
-        if first == last:
-            return np.empty(0, np.uint32), np.zeros(len(texts), np.int64)
-        data = np.frombuffer(texts.buffers()[2], np.uint8)[first:last]
+        data = np.frombuffer(texts.buffers()[2] or b"", np.uint8)[bounds[0] : bounds[-1]]
+        bounds = bounds - bounds[0]
         cut = np.append(safe_cuts(data), True)
-        cut[bounds - first] = True
+        cut[bounds] = True
         cuts = np.flatnonzero(cut)
         pieces = pa.LargeStringArray.from_buffers(len(cuts) - 1, pa.py_buffer(cuts), pa.py_buffer(data))
         coded = pieces.dictionary_encode()
-        ids = self._ids(coded.dictionary.to_pylist())
-        code = coded.indices.to_numpy()
+        return data, bounds, cuts, self._ids(coded.dictionary.to_pylist()), coded.indices.to_numpy()
+
+    def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """All ids in one array, and the number of ids of each text (null: 0)."""
+        _, bounds, cuts, ids, code = self._pieces(texts)
         sizes = np.fromiter(map(len, ids), np.int64, len(ids)) // 4
         flat = np.frombuffer(b"".join(ids), np.uint32)
         each = sizes[code]
-        ends = np.cumsum(each)
+        before = np.concatenate([[0], np.cumsum(each)])
         starts = (np.cumsum(sizes) - sizes)[code]
-        gathered = flat[np.repeat(starts - ends + each, each) + np.arange(ends[-1])]
-        before = np.concatenate([[0], ends])
-        return gathered, np.diff(before[np.searchsorted(cuts, bounds - first)])
+        gathered = flat[np.repeat(starts - before[:-1], each) + np.arange(before[-1])]
+        return gathered, np.diff(before[np.searchsorted(cuts, bounds)])
 
-    def slices(self, texts: pa.Array) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
-        """``encode`` over runs of texts of bounded size: first row, ids, ids per text."""
-        if not len(texts):
-            return
-        sizes = np.cumsum(pc.fill_null(pc.binary_length(texts), 0).to_numpy(zero_copy_only=False), dtype=np.int64)
+    def piece_counts(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Characters and ids of each piece of the texts, and the number of pieces before each text."""
+        data, bounds, cuts, ids, code = self._pieces(texts)
+        sizes = np.fromiter(map(len, ids), np.int64, len(ids)) // 4
+        characters = np.concatenate([[0], np.cumsum((data & 0xC0) != 0x80)])
+        return np.diff(characters[cuts]), sizes[code], np.searchsorted(cuts, bounds)
+
+    def count(self, text: str) -> int:
+        """Number of ids of one text."""
+        return len(self._tokenizer.encode(text, add_special_tokens=False))
+
+    def runs(self, texts: pa.Array) -> Iterator[range]:
+        """Runs of rows whose texts have a bounded size together."""
+        ends = np.cumsum(pc.fill_null(pc.binary_length(texts), 0).to_numpy(zero_copy_only=False), dtype=np.int64)
         row = 0
         while row < len(texts):
-            done = sizes[row - 1] if row else 0
-            end = max(row + 1, int(np.searchsorted(sizes, done + SLICE_BYTES, side="right")))
-            ids, counts = self.encode(texts.slice(row, end - row))
-            yield row, ids, counts
+            end = max(row + 1, int(np.searchsorted(ends, (ends[row - 1] if row else 0) + SLICE_BYTES, side="right")))
+            yield range(row, end)
             row = end
 
+    def slices(self, texts: pa.Array) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
+        """``encode`` over such runs: first row, ids, ids of each text."""
+        for rows in self.runs(texts):
+            yield rows.start, *self.encode(texts.slice(rows.start, len(rows)))
+
 
 @lru_cache(maxsize=2)
 def text_encoder(path: str) -> TextEncoder:
