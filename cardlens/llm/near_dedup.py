@@ -15,9 +15,11 @@ documents form groups. The steps:
 4. The shingle sets confirm the other pairs exactly.
 
 A bucket may hold a large share of all documents. Its classes are first
-compared with one leader only. Then only classes that are still apart from
-their bucket's largest group are compared with the rest of the bucket. Thus a
-large group of copies is never spread into all its pairs, and no link between
+compared with one leader only. Classes that are still apart from their bucket's
+largest group then meet a few members of it. Those apart after that are compared
+with all classes of other groups with which they share one of their rarest
+shingles, as all similar sets do. Thus neither a large group of copies nor a
+passage common to many texts is spread into all pairs, and no link between
 different groups is lost.
 
 Defined cases: null texts and texts without words have empty sets and are
@@ -45,6 +47,8 @@ BAND_SAMPLES = 5
 SKETCH_BITS = 512
 #: Standard deviations of the sketches' difference that a pair at the threshold may lie above its mean.
 TOLERANCE = 6.0
+#: Members of a bucket's largest group that those still apart from it meet before they meet all.
+DRAWN_MEMBERS = 3
 SEED = 42
 
 _BASE = 0x9E3779B97F4A7C15
@@ -215,6 +219,54 @@ def components(links: DataFrame) -> DataFrame:
         labels = labels.drop("old")
 
 
+def mixed_buckets(members: DataFrame, groups: DataFrame) -> DataFrame:
+    """The members of buckets that hold more than one group, with their component and the largest one there."""
+    placed = members.join(groups.withColumnRenamed("vertex", "doc_id"), "doc_id", "left").withColumn("component", F.coalesce("component", "doc_id"))
+    counted = placed.groupBy("bucket", "component").agg(F.count("*").alias("n"))
+    largest = counted.groupBy("bucket").agg(F.max(F.struct("n", "component"))["component"].alias("largest"), F.count("*").alias("groups"))
+    return stored(placed.join(largest.where("groups > 1").drop("groups"), "bucket"), "mixed-buckets")
+
+
+def drawn_members(mixed: DataFrame) -> DataFrame:
+    """Pairs of each member outside its bucket's largest group with a few drawn from that group."""
+    draws = [F.min_by("doc_id", F.xxhash64("doc_id", F.lit(seed))) for seed in range(DRAWN_MEMBERS)]
+    drawn = mixed.where("component = largest").groupBy("bucket").agg(F.array_distinct(F.array(*draws)).alias("drawn"))
+    return _pairs(mixed.where("component <> largest").join(drawn, "bucket").select("doc_id", F.explode("drawn").alias("other")))
+
+
+def rare_shingles(sets: DataFrame, mixed: DataFrame, similarity: int) -> DataFrame:
+    """The rarest shingles of each member of ``mixed`` as new buckets: bucket, doc_id, n (set size), left.
+
+    Sets of this similarity share so much that they still share a shingle when
+    each keeps only its rarest ones, one more than it may have alone. ``left``
+    counts the shingles from this one on, which bounds what two sets can share
+    if it is the first that they have in common.
+    """
+    found = sets.join(mixed.select("doc_id").distinct(), "doc_id").select("doc_id", F.explode("shingles").alias("shingle"))
+    counts = found.groupBy("shingle").agg(F.count("*").alias("n"))
+    ranked = found.join(counts, "shingle").groupBy("doc_id").agg(F.sort_array(F.collect_list(F.struct("n", "shingle"))).alias("ranked"))
+    alone = F.size("ranked") - F.ceil(F.size("ranked") * similarity / 100)
+    rarest = F.slice("ranked", F.lit(1), (alone + 1).cast("int"))
+    return ranked.select("doc_id", F.size("ranked").alias("n"), F.posexplode(rarest).alias("place", "r")).select(
+        F.col("r.shingle").alias("bucket"), "doc_id", "n", (F.col("n") - F.col("place")).alias("left")
+    )
+
+
+def similar_enough(mixed: DataFrame, similarity: int) -> DataFrame:
+    """Pairs of each member outside its bucket's largest group with all members of other groups that may share enough.
+
+    ``mixed`` comes from ``rare_shingles``.
+    """
+    outside = mixed.where("component <> largest").select("bucket", "doc_id", "component", "n", "left")
+    inside = mixed.select("bucket", *[F.col(c).alias(f"other_{c}") for c in ("component", "n", "left")], F.col("doc_id").alias("other"))
+    shared = F.least("left", "other_left") * (100 + similarity) >= similarity * (F.col("n") + F.col("other_n"))
+    return _pairs(outside.join(inside, "bucket").where((F.col("component") != F.col("other_component")) & shared))
+
+
+def _pairs(found: DataFrame) -> DataFrame:
+    return found.select(F.least("doc_id", "other").alias("a"), F.greatest("doc_id", "other").alias("b")).distinct()
+
+
 def near_duplicates(docs: DataFrame, words: int = SHINGLE_WORDS, similarity: int = SIMILARITY) -> DataFrame:
     """Per document: doc_id, n_shingles, component_id (least doc_id of its group) and whether it is kept."""
     key = ["n_shingles", "set_sum", "set_xor"]
@@ -244,27 +296,16 @@ def near_duplicates(docs: DataFrame, words: int = SHINGLE_WORDS, similarity: int
         union = F.size("shingles_a") + F.size("shingles_b") - both
         return likely.select("a", "b").join(of(sets, "a"), "a").join(of(sets, "b"), "b").where(100 * both >= similarity * union).select("a", "b")
 
-    to_leaders = members.where("doc_id > leader").select(F.col("leader").alias("a"), F.col("doc_id").alias("b")).distinct()
-    links = stored(linked(to_leaders), "leader-links")
+    links = stored(linked(members.where("doc_id > leader").select(F.col("leader").alias("a"), F.col("doc_id").alias("b")).distinct()), "links")
     groups = components(links)
-
-    # Buckets that still hold more than one group: all but the largest group meet everyone.
-    placed = members.select("bucket", "doc_id").join(groups.withColumnRenamed("vertex", "doc_id"), "doc_id", "left")
-    placed = placed.select("bucket", "doc_id", F.coalesce("component", "doc_id").alias("component"))
-    counted = placed.groupBy("bucket", "component").agg(F.count("*").alias("n"))
-    largest = counted.groupBy("bucket").agg(F.max(F.struct("n", "component"))["component"].alias("largest"), F.count("*").alias("groups"))
-    mixed = stored(placed.join(largest.where("groups > 1").drop("groups"), "bucket"), "mixed-buckets")
-    apart = mixed.where("component <> largest").select("bucket", F.col("doc_id").alias("x"), F.col("component").alias("x_component"))
-    rest = (
-        apart.join(mixed, "bucket")
-        .where("x_component <> component")
-        .select(F.least("x", "doc_id").alias("a"), F.greatest("x", "doc_id").alias("b"))
-        .distinct()
-        .join(to_leaders, ["a", "b"], "left_anti")
-    )
-    more = stored(linked(rest), "other-links")
-    if not more.isEmpty():
-        groups = components(links.union(more))
+    apart = mixed_buckets(members, groups)
+    for last in (False, True):
+        pairs = similar_enough(mixed_buckets(rare_shingles(sets, apart, similarity), groups), similarity) if last else drawn_members(apart)
+        more = stored(linked(pairs), "links")
+        if not more.isEmpty():
+            links = links.union(more)
+            groups = components(links)
+            apart = apart if last else mixed_buckets(members, groups)
 
     found = classes.join(groups, classes["first"] == groups["vertex"], "left").select(*key, F.coalesce("component", "first").alias("component"))
     component = F.coalesce("component", "doc_id")
