@@ -1,9 +1,9 @@
 """Token ids of many texts, encoding each distinct word once.
 
-A text is cut before white space that follows a letter, digit or mark. No
-pre-token of the supported tokenizers crosses such a cut, and none of their
-patterns looks back, so the ids of the pieces, joined, are the ids of the
-text. Natural text repeats its words, so most pieces come from a cache.
+A text is cut before white space that follows a letter, digit or mark, and
+before marks that follow a letter or digit. No pre-token of the supported
+tokenizers crosses such a cut, and none of their patterns looks back, so the
+ids of the pieces, joined, are the ids of the text. Natural text repeats its words, so most pieces come from a cache.
 """
 
 from __future__ import annotations
@@ -19,13 +19,21 @@ import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
 #: Bytes of text handled at once, to bound the memory of the index arrays.
-SLICE_BYTES = 16 << 20
+SLICE_BYTES = 8 << 20
 #: Words kept per Python worker; about 150 bytes each.
-CACHED_WORDS = 800_000
+CACHED_WORDS = 600_000
 #: Longer pieces are rare and large, so they are encoded but not kept.
 CACHED_BYTES = 64
 
 
+SPACE, VISIBLE, LETTER, MARK = 1, 2, 4, 8
+#: What an ASCII byte is, and what a character is that begins with a certain lead byte.
+BYTE_KINDS = np.array(
+    [SPACE * (b == 32 or 9 <= b <= 13) | (VISIBLE | (LETTER if chr(b).isalnum() else MARK)) * (32 < b < 127) for b in range(256)], np.uint8
+)
+LEAD_KINDS = np.array([VISIBLE * (0xC3 <= b <= 0xDF) | LETTER * (0xC3 <= b <= 0xC9) for b in range(256)], np.uint8)
+
+
 def tokenizer_file(name: str, folder: str | None = None) -> str:
     """Path of a tokenizer file; the folder defaults to ``$TOKENIZER_DIR``."""
     return os.path.join(folder or os.environ["TOKENIZER_DIR"], name)
@@ -34,15 +42,19 @@ def tokenizer_file(name: str, folder: str | None = None) -> str:
 def safe_cuts(data: np.ndarray) -> np.ndarray:
     """For each byte of UTF-8 ``data``, whether a cut before it leaves all ids as they are.
 
-    White space that follows a printable ASCII character, or a two-byte
-    character from U+00C0 on, none of which is itself white space.
+    That holds before white space that follows a printable ASCII character or a
+    two-byte character from U+00C0 on, none of which is itself white space, and
+    before an ASCII mark that follows a letter or digit.
     """
-    space = (data == 32) | ((data >= 9) & (data <= 13))
-    visible = (data > 32) & (data < 127)
-    visible[1:] |= (data[1:] >= 128) & (data[:-1] >= 0xC3) & (data[:-1] <= 0xDF)
-    space[1:] &= visible[:-1]
-    space[:1] = True
-    return space
+    kinds = BYTE_KINDS[data]
+    # A lead byte tells the kind of its two-byte character, but for the signs × and ÷ among letters.
+    kinds[1:] |= LEAD_KINDS[data[:-1]]
+    kinds[1:][(data[:-1] == 0xC3) & ((data[1:] == 0x97) | (data[1:] == 0xB7))] = VISIBLE
+    cut = np.empty(len(data), bool)
+    cut[:1] = True
+    now, before = kinds[1:], kinds[:-1]
+    np.logical_or((now & SPACE != 0) & (before & VISIBLE != 0), (now & MARK != 0) & (before & LETTER != 0), out=cut[1:])
+    return cut
 
 
 class TextEncoder:

@@ -140,7 +140,8 @@ def mixture(documents: DataFrame, targets: DataFrame, seed: int = SEED) -> DataF
     first = F.greatest(F.col("block") * BLOCK_WORDS, F.col("start"))
     last = F.least((F.col("block") + 1) * BLOCK_WORDS, end)
     pieces = pieces.select("doc_id", "tie", "source", "source_no", "block", (first - F.col("start")).alias("first_word"), (last - first).alias("n_words"))
-    return drawn_slots(targets, seed).join(pieces, ["source_no", "block"]).select(
+    # Spark takes the slots for as small as the sources they come from, and would broadcast them.
+    return drawn_slots(targets, seed).hint("merge").join(pieces, ["source_no", "block"]).select(
         "shard", "source", "slot", "pass_no", "block", "doc_id", "tie", "first_word", "n_words"
     )
 
