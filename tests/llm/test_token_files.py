@@ -15,6 +15,7 @@ from cardlens.llm.token_files import read_token_files, write_token_files
 ODD_TEXTS = [
     "", " ", "a  b\n\n c\t\td ", "naïve café d'été it's IT'S  ", "x  y  z　 q", "日本語 テスト 12345 6",
     "<|endoftext|> hi", " ́a é b", "Σας ΟΔΟΣ x", "\r\n\r\nab \x1c c", "a" * 3000 + " b", "# # #",
+    "é, ñ. ×, ÷; ß! ſ? it's (a) \"b\"-c 3,5 x_y e\u0301, ...a, ,a", "ˈa. ˈ, ͡, ǀ, 1² ²,",
 ]
 
 
