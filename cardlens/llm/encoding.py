@@ -19,13 +19,12 @@ import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
 #: Bytes of text handled at once, to bound the memory of the index arrays.
-SLICE_BYTES = 8 << 20
-#: Words kept per Python worker; about 150 bytes each.
-CACHED_WORDS = 600_000
+SLICE_BYTES = 4 << 20
+#: Known words from which a Python worker begins anew with those that it meets again; about 200 bytes each.
+CACHED_WORDS = 150_000
 #: Longer pieces are rare and large, so they are encoded but not kept.
 CACHED_BYTES = 64
 
-
 SPACE, VISIBLE, LETTER, MARK = 1, 2, 4, 8
 #: What an ASCII byte is, and what a character is that begins with a certain lead byte.
 BYTE_KINDS = np.array(
@@ -65,20 +64,28 @@ class TextEncoder:
         self._tokenizer = Tokenizer.from_file(path)
         # Text that spells a special token is ordinary text.
         self._tokenizer.encode_special_tokens = True
+        # Once there are many known words, those not met again since are dropped.
         self._known: dict[str, bytes] = {}
+        self._older: dict[str, bytes] = {}
 
     @property
     def vocabulary_size(self) -> int:
         return self._tokenizer.get_vocab_size()
 
     def _ids(self, pieces: list[str]) -> list[bytes]:
-        known = self._known
+        if len(self._known) > CACHED_WORDS:
+            self._older, self._known = self._known, {}
+        known, older = self._known, self._older
         found = [known.get(p) for p in pieces]
-        missing = [i for i, ids in enumerate(found) if ids is None]
+        unknown = [i for i, ids in enumerate(found) if ids is None]
+        missing = []
+        for i in unknown:
+            if ids := older.get(pieces[i]):
+                found[i] = known[pieces[i]] = ids
+            else:
+                missing.append(i)
         if missing:
             encoded = self._tokenizer.encode_batch_fast([pieces[i] for i in missing], add_special_tokens=False)
-            if len(known) + len(missing) > CACHED_WORDS:
-                known.clear()
             for i, one in zip(missing, encoded, strict=True):
                 found[i] = ids = array("I", one.ids).tobytes()
                 if len(pieces[i]) <= CACHED_BYTES:

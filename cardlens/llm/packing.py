@@ -30,7 +30,7 @@ DIMENSIONS = 3
 BITS = 16
 SEED = 42
 #: Token bytes of one batch on the way out of a task.
-BATCH_BYTES = 8 << 20
+BATCH_BYTES = 4 << 20
 
 ENCODED = "doc_id long, curve_key long, tie long, ids binary"
 PIECES = "doc_id long, start long, length long, doc_tokens long, sequence_id long, offset long, ids binary"
