@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cardlens.functions.parsing import label_int, lenient_double, nan_to_null
@@ -75,14 +75,15 @@ def canonical_columns(feed: DataFrame, position: str = "source_row_id", order: l
     )
 
 
-def parse_feed(feed: DataFrame) -> DataFrame:
-    """Lenient parse of one feed frame's values, no positions: the raw row content."""
-    return feed.select(
-        "*",
-        nan_to_null(F.col("time")).alias("_time_seconds"),
-        lenient_double(F.col("amount")).alias("_amount"),
-        label_int(F.col("class")).alias("_class"),
-    )
+def parsed_columns() -> list[Column]:
+    """The record's content as typed columns: card_id, time_seconds, amount, class, v1..v28."""
+    return [
+        F.col("card_id").cast("long").alias("card_id"),
+        nan_to_null(F.col("time")).alias("time_seconds"),
+        lenient_double(F.col("amount")).alias("amount"),
+        label_int(F.col("class")).alias("class"),
+        *[nan_to_null(F.col(c)).alias(c) for c in COMPONENTS],
+    ]
 
 
 def raw_ingest(feed: DataFrame) -> DataFrame:
@@ -92,16 +93,7 @@ def raw_ingest(feed: DataFrame) -> DataFrame:
     time_seconds, amount, class, v1..v28, source_name.
     """
     positioned = with_positions(feed, DELIVERY_ORDER, "source_row_id")
-    return positioned.select(
-        F.col("source_row_id"),
-        F.col("txn_id").cast("long"),
-        F.col("card_id").cast("long"),
-        nan_to_null(F.col("time")).alias("time_seconds"),
-        lenient_double(F.col("amount")).alias("amount"),
-        label_int(F.col("class")).alias("class"),
-        *[nan_to_null(F.col(c)).alias(c) for c in COMPONENTS],
-        F.col("source_name"),
-    )
+    return positioned.select("source_row_id", F.col("txn_id").cast("long"), *parsed_columns(), "source_name")
 
 
 def choose_source(feed_sources: DataFrame) -> DataFrame:
