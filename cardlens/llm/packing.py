@@ -32,7 +32,7 @@ SEED = 42
 #: Token bytes of one batch on the way out of a task.
 BATCH_BYTES = 4 << 20
 
-ENCODED = "doc_id long, curve_key long, tie long, ids binary"
+ENCODED = "doc_id long, curve_key long, tie long, n_tokens long, ids binary"
 PIECES = "doc_id long, start long, length long, doc_tokens long, sequence_id long, offset long, ids binary"
 
 
@@ -82,7 +82,10 @@ def encoded_documents(docs: DataFrame, tokenizer: str, end_id: int = END_ID) ->
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = text_encoder(tokenizer)
-        directions = token_directions(max(encoder.vocabulary_size, end_id + 1))
+        vocabulary = max(encoder.vocabulary_size, end_id + 1)
+        directions = token_directions(vocabulary)
+        # Two bytes hold the ids of most vocabularies, which halves what is written and sorted.
+        kind = np.dtype("<u2" if vocabulary <= 1 << 16 else "<u4")
         for batch in batches:
             for row, ids, counts in encoder.slices(batch["text"]):
                 ids, counts = with_end_ids(ids, counts, end_id)
@@ -90,15 +93,16 @@ def encoded_documents(docs: DataFrame, tokenizer: str, end_id: int = END_ID) ->
                 mean = np.stack([np.add.reduceat(axis[ids], starts) for axis in directions.T.copy()], axis=1) / counts[:, None]
                 # Means of long texts are small, so the scale is widened around zero.
                 place = (np.arctan(4 * mean) / np.pi + 0.5) * (2**BITS - 1)
-                offsets = np.append(starts, len(ids)) * 4
+                offsets = np.append(starts, len(ids)) * kind.itemsize
                 yield pa.RecordBatch.from_arrays(
                     [
                         batch["doc_id"].slice(row, len(counts)),
                         pa.array(hilbert_keys(place.astype(np.int64))),
                         batch["tie"].slice(row, len(counts)),
-                        pa.Array.from_buffers(pa.binary(), len(counts), [None, pa.py_buffer(offsets.astype(np.int32)), pa.py_buffer(ids.astype("<u4"))]),
+                        pa.array(counts),
+                        pa.Array.from_buffers(pa.binary(), len(counts), [None, pa.py_buffer(offsets.astype(np.int32)), pa.py_buffer(ids.astype(kind))]),
                     ],
-                    names=["doc_id", "curve_key", "tie", "ids"],
+                    names=["doc_id", "curve_key", "tie", "n_tokens", "ids"],
                 )
 
     return docs.select(F.col("doc_id").cast("long"), "text", F.xxhash64("text").alias("tie")).mapInArrow(encode, ENCODED)
@@ -113,47 +117,52 @@ def packed_sequences(encoded: DataFrame, tokens: int = SEQUENCE_TOKENS) -> DataF
     """
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        # What this worker remembers from encoding is of no use here, and in the way of the batches.
+        text_encoder.cache_clear()
         rows: list[tuple] = []
-        held = waiting = number = 0
-        open_pieces: list[tuple[int, int, int, bytes]] = []
+        held = waiting = number = part = 0
+        #: (doc_id, start, doc_tokens, ids) of pieces that no sequence has yet; views, so that nothing is copied.
+        open_pieces: list[tuple[int, int, int, np.ndarray]] = []
 
         def close(size: int) -> None:
             """Make a sequence of the first ``size`` waiting ids."""
             nonlocal open_pieces, waiting, number, held
             at, rest = 0, []
-            for doc_id, start, total, data in open_pieces:
-                take = min(len(data) // 4, size - at)
+            for doc_id, start, total, ids in open_pieces:
+                take = min(len(ids), size - at)
                 if take:
-                    rows.append((doc_id, start, take, total, part << 33 | number, at, data[: 4 * take]))
-                if 4 * take < len(data):
-                    rest.append((doc_id, start + take, total, data[4 * take :]))
+                    rows.append((doc_id, start, take, total, part << 33 | number, at, ids[:take]))
+                if take < len(ids):
+                    rest.append((doc_id, start + take, total, ids[take:]))
                 at += take
             open_pieces, waiting, number, held = rest, waiting - size, number + 1, held + 4 * size
 
         def made() -> pa.RecordBatch:
             nonlocal rows, held
-            columns, rows, held = list(zip(*rows, strict=True)), [], 0
-            kinds = [pa.int64()] * 6 + [pa.binary()]
+            *columns, ids = zip(*rows, strict=True)
+            ends = np.cumsum([0, *columns[2]]).astype(np.int32)
+            ids = pa.Array.from_buffers(pa.binary(), len(rows), [None, pa.py_buffer(4 * ends), pa.py_buffer(np.concatenate(ids).astype("<u4"))])
+            rows, held = [], 0
             names = ["doc_id", "start", "length", "doc_tokens", "sequence_id", "offset", "ids"]
-            return pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(columns, kinds, strict=True)], names=names)
+            return pa.RecordBatch.from_arrays([*[pa.array(c, pa.int64()) for c in columns], ids], names=names)
 
-        part = 0
         for batch in batches:
             part = batch["part"][0].as_py() if len(batch) else part
-            for doc_id, ids in zip(batch["doc_id"].to_pylist(), batch["ids"], strict=True):
-                data = memoryview(ids.as_buffer())
-                total = len(data) // 4
-                # A long document fills sequences by itself; views keep its parts from being copied.
+            for doc_id, total, data in zip(batch["doc_id"].to_pylist(), batch["n_tokens"].to_pylist(), batch["ids"], strict=True):
+                buffer = data.as_buffer()
+                ids = np.frombuffer(buffer, f"<u{len(buffer) // total}")
                 begin = 0
                 while begin < total:
                     take = min(total - begin, tokens - waiting)
-                    open_pieces.append((doc_id, begin, total, data[4 * begin : 4 * (begin + take)]))
+                    open_pieces.append((doc_id, begin, total, ids[begin : begin + take]))
                     begin, waiting = begin + take, waiting + take
                     if waiting == tokens:
                         close(tokens)
                         if held >= BATCH_BYTES:
                             yield made()
-            open_pieces = [(d, s, t, bytes(x)) for d, s, t, x in open_pieces]
+            if rows:
+                yield made()
+            open_pieces = [(*piece, ids.copy()) for *piece, ids in open_pieces]
         while waiting:
             close(1 << waiting.bit_length() - 1)
         if rows:
@@ -164,7 +173,7 @@ def packed_sequences(encoded: DataFrame, tokens: int = SEQUENCE_TOKENS) -> DataF
     return (
         encoded.repartitionByRange(shuffle_partitions(encoded.sparkSession), *order)
         .sortWithinPartitions(*order)
-        .select("doc_id", "ids", F.spark_partition_id().alias("part"))
+        .select("doc_id", "n_tokens", "ids", F.spark_partition_id().alias("part"))
         .mapInArrow(cut, PIECES)
     )
 
