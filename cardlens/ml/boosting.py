@@ -14,13 +14,11 @@ import math
 from collections.abc import Sequence
 from dataclasses import dataclass, field
 
-import numpy as np
-import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cardlens.functions.rowwise import sigmoid
-from cardlens.ml.trees import NODE_SCHEMA, Node, Tree, _local_builder, grow_tree
+from cardlens.ml.trees import Tree, grow_tree
 from cardlens.operators import splits
 from cardlens.plans.layers import materialise
 
@@ -53,74 +51,9 @@ class AdaBoost:
         return sigmoid(F.lit(2.0) * self.margin())
 
 
-def _local_adaboost(features, rounds, cut_points):
-    """All rounds inside one task for a training set of bounded size (same rules as the distributed path)."""
-    levels = [float(x) for x in np.linspace(0.1, 0.9, cut_points)]
-
-    def lerp(a, b, t):
-        return b - (b - a) * (1.0 - t) if t >= 0.5 else a + (b - a) * t
-
-    def cuts_of(col):
-        vals = np.sort(col[~np.isnan(col)])
-        uniq = np.unique(vals)
-        if len(uniq) <= cut_points:
-            return uniq
-        n = len(vals)
-        qs = []
-        for p in levels:
-            pos = p * (n - 1)
-            lo = int(np.floor(pos))
-            qs.append(lerp(vals[lo], vals[min(lo + 1, n - 1)], pos - lo))
-        return np.unique(np.array(qs))
-
-    def run(pdf: pd.DataFrame) -> pd.DataFrame:
-        x = pdf[list(features)].to_numpy(dtype=float)
-        y = np.where(pdf["_label"].to_numpy() == 1, 1.0, -1.0)
-        cuts = [cuts_of(x[:, j]) for j in range(x.shape[1])]
-        margin = np.zeros(len(y))
-        out = []
-        for _ in range(rounds):
-            w = np.exp(-y * margin)
-            w = w / w.sum()
-            best = None
-            for j, cj in enumerate(cuts):
-                col = x[:, j]
-                for t in cj:
-                    below = col < t
-                    err_plus = w[below & (y > 0)].sum() + w[~below & (y < 0)].sum()
-                    err_minus = w[~below & (y > 0)].sum() + w[below & (y < 0)].sum()
-                    for pol, err in ((1, err_plus), (-1, err_minus)):
-                        key = (round(err, 12), j, t, -pol)
-                        if best is None or key < best[0]:
-                            best = (key, j, float(t), pol, float(err))
-            if best is None:
-                break
-            _, j, t, pol, err = best
-            eps = min(max(err, 1e-10), 1 - 1e-10)
-            alpha = 0.5 * math.log((1 - eps) / eps)
-            below = x[:, j] < t
-            vote = np.where(below, -1.0, 1.0) * pol
-            margin = margin + alpha * vote
-            out.append((features[j], t, pol, alpha))
-        return pd.DataFrame(out, columns=["feature", "threshold", "polarity", "alpha"])
-
-    return run
-
-
-def fit_adaboost(
-    rows: DataFrame, features: Sequence[str], label: str, rounds: int = 20, cut_points: int = 8, local_limit: int = 200_000
-) -> AdaBoost:
-    """Each round: least-weighted-error rule, error clipped to [1e-10, 1 - 1e-10], alpha = ln((1 - e) / e) / 2.
-
-    Training sets of at most ``local_limit`` rows are boosted inside one task,
-    avoiding a Spark job per round; larger ones run one aggregation per round.
-    """
+def fit_adaboost(rows: DataFrame, features: Sequence[str], label: str, rounds: int = 20, cut_points: int = 8) -> AdaBoost:
+    """Each round: least-weighted-error rule, error clipped to [1e-10, 1 - 1e-10], alpha = ln((1 - e) / e) / 2."""
     features = list(features)
-    if rows.count() <= local_limit:
-        run = _local_adaboost(features, rounds, cut_points)
-        one = rows.select(F.lit(0).alias("_g"), *features, F.col(label).alias("_label"))
-        fitted = one.groupBy("_g").applyInPandas(run, "feature string, threshold double, polarity int, alpha double").collect()
-        return AdaBoost([Stump(r["feature"], float(r["threshold"]), int(r["polarity"]), float(r["alpha"])) for r in fitted])
     y = F.when(F.col(label) == 1, F.lit(1.0)).otherwise(F.lit(-1.0))
     base = materialise(rows.select(*features, F.col(label).alias("_label"), y.alias("_sign")))
     long0 = splits.long_values(base, features, keep=["_label"])
@@ -160,63 +93,12 @@ def fit_gradient_boosting(
     rate: float = 0.05,
     max_depth: int = 2,
     min_samples_split: int = 20,
-    local_limit: int = 200_000,
-    order_col: str = "order_time",
-    id_col: str = "source_row_id",
 ) -> GradientBoosting:
-    """Start at the mean; each round fits a squared-error tree to y - prediction and adds rate times it.
-
-    Training sets of at most ``local_limit`` rows are boosted inside one task
-    with the same tree rules; larger ones grow each tree as Spark jobs.
-    """
+    """Start at the mean; each round fits a squared-error tree to y - prediction and adds rate times it."""
     base_rows = materialise(rows)
-    n, mean = base_rows.agg(F.count(F.lit(1)), F.avg(label)).first()
+    mean = base_rows.agg(F.avg(label)).first()[0]
     model = GradientBoosting(float(mean or 0.0), rate)
-    if n and n <= local_limit:
-        model.trees = _local_boosting(base_rows, list(features), label, float(mean), rounds, rate, max_depth, min_samples_split, order_col, id_col)
-        return model
     for _ in range(rounds):
         residual = base_rows.withColumn("_residual", F.col(label) - model.prediction())
         model.trees.append(grow_tree(residual, features, "_residual", "regression", max_depth, min_samples_split))
     return model
-
-
-def _local_boosting(rows, features, label, mean, rounds, rate, max_depth, min_samples_split, order_col, id_col) -> list[Tree]:
-    """All boosting rounds in one task; returns the fitted trees."""
-    build = _local_builder(features, "regression", max_depth, min_samples_split, 10, 9)
-
-    def predict(nodes: dict, x: np.ndarray) -> np.ndarray:
-        out = np.empty(len(x))
-        for i in range(len(x)):
-            k = 0
-            while nodes[k][1] is not None:
-                f, t = nodes[k][1], nodes[k][2]
-                k = 2 * k + 1 if x[i, f] <= t else 2 * k + 2
-            out[i] = nodes[k][0]
-        return out
-
-    def run(pdf: pd.DataFrame) -> pd.DataFrame:
-        pdf = pdf.sort_values(["_order", "_id"], kind="mergesort").reset_index(drop=True)
-        x = pdf[features].to_numpy(dtype=float)
-        y = pdf["_target"].to_numpy(dtype=float)
-        pred = np.full(len(y), mean)
-        frames = []
-        for r in range(rounds):
-            work = pdf[["_order", "_id", *features]].copy()
-            work["_node"], work["_depth"], work["_y"] = 0, 0, y - pred
-            nodes_df = build(work)
-            nodes = {
-                int(row.node_id): (float(row.value), None if row.feature is None or row.feature != row.feature else features.index(row.feature), row.threshold)
-                for row in nodes_df.itertuples()
-            }
-            pred = pred + rate * predict(nodes, x)
-            nodes_df["round"] = r
-            frames.append(nodes_df)
-        return pd.concat(frames, ignore_index=True)
-
-    one = rows.select(F.lit(0).alias("_g"), F.col(order_col).alias("_order"), F.col(id_col).alias("_id"), *features, F.col(label).alias("_target"))
-    fitted = one.groupBy("_g").applyInPandas(run, NODE_SCHEMA + ", round int").collect()
-    trees = [Tree() for _ in range(rounds)]
-    for r in fitted:
-        trees[r["round"]].nodes[r["node_id"]] = Node(r["node_id"], r["depth"], r["rows"], r["value"], r["feature"], r["threshold"], r["gain"])
-    return trees

@@ -1,11 +1,8 @@
 """Random forests on MLlib, with per-split gains read from the fitted trees.
 
 MLlib grows each bootstrapped tree with ``featureSubsetStrategy`` set to the
-number of features searched per split. Its minimum split size limits the
-children, so half the parent minimum is passed. Importances follow the
-pipeline's rule: each tree's split gains summed per feature (MLlib's node
-``gain`` is the unweighted impurity decrease), normalised per tree, then
-averaged over trees.
+number of features searched per split. The fitted trees are read into the same
+node tables as those of ``trees``, which score rows and give importances.
 """
 
 from __future__ import annotations
@@ -16,6 +13,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from cardlens.ml.trees import Node, Tree
 
 def _assemble(df: DataFrame, features: Sequence[str]) -> DataFrame:
     from pyspark.ml.feature import VectorAssembler
@@ -23,6 +21,14 @@ def _assemble(df: DataFrame, features: Sequence[str]) -> DataFrame:
     return VectorAssembler(inputCols=list(features), outputCol="_x").transform(df)
 
 
+def fit_forest_trees(
+    rows: DataFrame, features: Sequence[str], label: str, kind: str, trees: int, max_depth: int, min_samples_split: int, seed: int = 42
+) -> list[Tree]:
+    """A random forest as node tables."""
+    model = fit_forest(rows, features, label, kind, trees, max_depth, seed)
+    return grown_trees(model, features, kind, min_samples_split)
+
+
 def fit_forest(
     rows: DataFrame,
     features: Sequence[str],
@@ -30,16 +36,16 @@ def fit_forest(
     kind: str,
     trees: int,
     max_depth: int,
-    min_samples_split: int,
     seed: int = 42,
 ):
+    """MLlib's forest, with nodes split whatever their size."""
     from pyspark.ml.classification import RandomForestClassifier
     from pyspark.ml.regression import RandomForestRegressor
 
     subset = str(max(1, int(math.floor(math.sqrt(len(features))))))
     common = dict(
         featuresCol="_x", labelCol="_y", numTrees=trees, maxDepth=max_depth,
-        minInstancesPerNode=max(1, min_samples_split // 2), featureSubsetStrategy=subset,
+        minInstancesPerNode=1, featureSubsetStrategy=subset,
         seed=seed, bootstrap=True, subsamplingRate=1.0, maxBins=32,
     )
     data = _assemble(rows, features)
@@ -50,33 +56,31 @@ def fit_forest(
     return RandomForestRegressor(impurity="variance", **common).fit(data)
 
 
-def forest_scores(model, rows: DataFrame, features: Sequence[str], kind: str) -> DataFrame:
-    """Rows with ``_score``: positive-class probability or mean prediction."""
-    from pyspark.ml.functions import vector_to_array
+def grown_trees(model, features: Sequence[str], kind: str, min_samples_split: int) -> list[Tree]:
+    """The forest's trees, cut back to the minimum split size.
 
-    out = model.transform(_assemble(rows, features))
-    if kind == "classification":
-        return out.withColumn("_score", vector_to_array("probability")[1]).drop("_x", "rawPrediction", "probability", "prediction")
-    return out.withColumnRenamed("prediction", "_score").drop("_x")
-
-
-def forest_importances(model, features: Sequence[str]) -> list[tuple[str, float]]:
-    """Per-tree normalised sums of split gains, averaged over the trees."""
-    features = list(features)
-    sums = [0.0] * len(features)
-    trees = model.trees
-    for t in trees:
-        gains = [0.0] * len(features)
-        stack = [t._java_obj.rootNode()]
-        while stack:
-            node = stack.pop()
-            if node.getClass().getSimpleName() == "InternalNode":
-                gains[node.split().featureIndex()] += float(node.gain())
-                stack.append(node.leftChild())
-                stack.append(node.rightChild())
-        total = sum(gains)
-        if total > 0:
-            for i, g in enumerate(gains):
-                sums[i] += g / total
-    n = max(len(trees), 1)
-    return [(f, s / n) for f, s in zip(features, sums)]
+    MLlib bounds the size of children but not of the node that is split. Trees
+    grow from the root down, so what it grew below a small node can be dropped.
+    """
+    trees = []
+    for grown in model.trees:
+        tree, waiting = Tree(), [(0, 0, grown._java_obj.rootNode())]
+        while waiting:
+            number, depth, node = waiting.pop()
+            stats = list(node.impurityStats().stats())
+            # Counts per class, of which there may be only one, or count, sum and sum of squares.
+            rows = sum(stats) if kind == "classification" else stats[0]
+            positives = (stats[1] if len(stats) > 1 else 0.0) if kind == "classification" else stats[1]
+            tree.nodes[number] = own = Node(number, depth, int(rows), positives / rows if rows else 0.0)
+            if node.getClass().getSimpleName() == "InternalNode" and rows >= min_samples_split:
+                own.feature, own.threshold = features[node.split().featureIndex()], float(node.split().threshold())
+                # Gini gains count alike for nodes of any size, reductions in squared error add up over rows.
+                own.gain = float(node.gain()) * (1.0 if kind == "classification" else rows)
+                waiting += [(2 * number + 1, depth + 1, node.leftChild()), (2 * number + 2, depth + 1, node.rightChild())]
+        trees.append(tree)
+    return trees
+
+
+def forest_score(trees: Sequence[Tree]) -> Column:
+    """Mean of the trees' leaf values."""
+    return sum((t.expression() for t in trees[1:]), trees[0].expression()) / len(trees)

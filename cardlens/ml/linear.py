@@ -144,9 +144,8 @@ def fit_linear_svm(
     label: str,
     l2: float,
     positive_weight: float = 1.0,
-    max_iter: int = 10,
+    max_iter: int = 50,
     smoothing_steps: Sequence[float] = (10.0, 1.0, 1e-1, 1e-2, 1e-3, 1e-4, 1e-6),
-    local_limit: int = 200_000,
 ) -> LinearModel:
     """Minimise sum(c_i * hinge_i) / n + l2 * |w|^2 / 2, the intercept unpenalised.
 
@@ -154,9 +153,8 @@ def fit_linear_svm(
     rows. The hinge is smoothed to a quadratic near the margin and the
     smoothing shrinks step by step, each solved by Newton steps with a
     backtracking line search from the previous solution; the last step's
-    solution is within its tiny smoothing of the hinge optimum. Training
-    sets of at most ``local_limit`` rows are solved inside one task with the
-    same steps; larger ones take one distributed pass per step.
+    solution is within its tiny smoothing of the hinge optimum. A step takes
+    two distributed passes: one tries all step lengths, one takes the slopes.
     """
     y = F.when(F.col(label) > 0, F.lit(1.0)).otherwise(F.lit(-1.0))
     rows = df.select(*features, y.alias("_y"), F.when(y > 0, F.lit(float(positive_weight))).otherwise(F.lit(1.0)).alias("_w"))
@@ -169,11 +167,6 @@ def fit_linear_svm(
     if n == 0:
         rows.unpersist()
         return LinearModel(features, beta)
-    if n <= local_limit:
-        try:
-            return LinearModel(features, _svm_in_task(rows, list(features), l2, max_iter, list(smoothing_steps)))
-        finally:
-            rows.unpersist()
 
     def evaluate(b, smooth):
         hess, grad, loss = _partial_sums(rows, features, "svm", b, smooth)
@@ -182,74 +175,37 @@ def fit_linear_svm(
         h = hess / n + penalty
         return value, g, h + max(1e-10, 1e-8 * float(np.max(np.abs(np.diag(h))))) * np.eye(d)
 
+    # The optimum moves little between neighbouring levels, so few steps follow it.
+    levels = [x for a, b in zip(smoothing_steps, smoothing_steps[1:]) for x in np.geomspace(a, b, 3)[:-1]] + [smoothing_steps[-1]]
+    lengths = 0.25 ** np.arange(12)[:, None]
     try:
-        for smooth in smoothing_steps:
+        for smooth in levels:
             current, g, h = evaluate(beta, smooth)
             for _ in range(max_iter):
-                step = np.linalg.solve(h, g)
-                t, accepted = 1.0, False
-                while t > 1e-6:
-                    candidate = beta - t * step
-                    value, g_new, h_new = evaluate(candidate, smooth)
-                    if value <= current:
-                        beta, current, g, h, accepted = candidate, value, g_new, h_new, True
-                        break
-                    t *= 0.5
-                if not accepted or np.max(np.abs(t * step)) <= 1e-10 * max(1.0, np.max(np.abs(beta))):
+                # Where the hinge bends, Newton's direction may fail; the gradient's does not.
+                trials = beta - np.concatenate([lengths * np.linalg.solve(h, g), lengths * g])
+                values = _smoothed_hinge(rows, features, trials, smooth) / n + 0.5 * l2 * (trials[:, 1:] ** 2).sum(axis=1)
+                best = int(np.argmin(values))
+                gained = current - float(values[best])
+                if gained <= 1e-11 * abs(current):
                     break
+                beta = trials[best]
+                current, g, h = evaluate(beta, smooth)
     finally:
         rows.unpersist()
     return LinearModel(features, beta)
 
 
-def _svm_in_task(rows: DataFrame, features: list[str], l2: float, max_iter: int, smoothing_steps: list[float]) -> np.ndarray:
-    """The smoothed-hinge Newton continuation of ``fit_linear_svm`` run in one task."""
-    d = len(features) + 1
+def _smoothed_hinge(df: DataFrame, features: Sequence[str], trials: np.ndarray, smoothing: float) -> np.ndarray:
+    """Weighted loss over all rows for each trial's coefficients, in one pass."""
+    feats = list(features)
 
-    def solve(pdf: pd.DataFrame) -> pd.DataFrame:
-        x = np.column_stack([np.ones(len(pdf)), pdf[features].to_numpy(dtype=float)])
-        y = pdf["_y"].to_numpy(dtype=float)
-        w = pdf["_w"].to_numpy(dtype=float)
-        n = float(len(y))
-        penalty = np.eye(d) * l2
-        penalty[0, 0] = 0.0
-
-        def evaluate(b, smooth):
-            z = 1.0 - y * (x @ b)
-            quad = (z > 0) & (z < smooth)
-            lin = z >= smooth
-            slope = np.where(lin, 1.0, np.where(quad, z / smooth, 0.0))
-            loss = np.sum(w * np.where(lin, z - smooth / 2.0, np.where(quad, z * z / (2.0 * smooth), 0.0)))
-            g = x.T @ (-w * y * slope) / n + penalty @ b
-            hw = np.where(quad, w / smooth, 0.0)
-            h = (x * hw[:, None]).T @ x / n + penalty
-            h = h + max(1e-10, 1e-8 * float(np.max(np.abs(np.diag(h))))) * np.eye(d)
-            return loss / n + 0.5 * l2 * float(b[1:] @ b[1:]), g, h
-
-        beta = np.zeros(d)
-        levels = []
-        for a, b in zip(smoothing_steps, smoothing_steps[1:]):
-            levels += list(np.geomspace(a, b, 4)[:-1])
-        levels.append(smoothing_steps[-1])
-        for smooth in levels:
-            current, g, h = evaluate(beta, smooth)
-            for _ in range(max_iter * 5):
-                accepted = False
-                for direction in (np.linalg.solve(h, g), g):
-                    t = 1.0
-                    while t > 1e-12:
-                        candidate = beta - t * direction
-                        value, g_new, h_new = evaluate(candidate, smooth)
-                        if value < current:
-                            beta, current, g, h, accepted = candidate, value, g_new, h_new, True
-                            break
-                        t *= 0.5
-                    if accepted:
-                        break
-                if not accepted:
-                    break
-        return pd.DataFrame({"k": np.arange(d, dtype=np.int32), "v": beta})
+    def partial(batches):
+        for pdf in batches:
+            x = np.column_stack([np.ones(len(pdf)), pdf[feats].to_numpy(dtype=float)])
+            short = np.maximum(1.0 - pdf["_y"].to_numpy()[:, None] * (x @ trials.T), 0.0)
+            loss = np.where(short < smoothing, short**2 / (2 * smoothing), short - smoothing / 2)
+            yield pd.DataFrame({"k": np.arange(len(trials), dtype=np.int32), "v": pdf["_w"].to_numpy() @ loss})
 
-    one = rows.select(F.lit(0).alias("_g"), *features, "_y", "_w")
-    coef = dict(one.groupBy("_g").applyInPandas(solve, "k int, v double").collect())
-    return np.array([coef[i] for i in range(d)])
+    sums = dict(df.select(*feats, "_y", "_w").mapInPandas(partial, "k int, v double").groupBy("k").agg(F.sum("v")).collect())
+    return np.array([sums[i] for i in range(len(trials))])

@@ -13,8 +13,6 @@ from __future__ import annotations
 from collections.abc import Sequence
 from dataclasses import dataclass, field
 
-import numpy as np
-import pandas as pd
 from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -61,92 +59,6 @@ class Tree:
         return {f: (v / s if s > 0 else 0.0) for f, v in totals.items()}
 
 
-NODE_SCHEMA = "node_id long, depth int, rows long, value double, feature string, threshold double, gain double"
-
-
-def _local_builder(features, kind, max_depth, min_samples_split, max_cut_points, digits):
-    """A function growing whole subtrees of small nodes inside one task (same rules as the distributed path)."""
-
-    def lerp(a, b, t):
-        return b - (b - a) * (1.0 - t) if t >= 0.5 else a + (b - a) * t
-
-    levels = [float(x) for x in np.linspace(0.1, 0.9, max_cut_points)]
-
-    def candidates(col):
-        vals = col[~np.isnan(col)]
-        if len(vals) == 0:
-            return np.array([])
-        uniq = np.unique(vals)
-        if len(uniq) <= max_cut_points:
-            return uniq
-        srt = np.sort(vals)
-        n = len(srt)
-        out = []
-        for p in levels:
-            pos = p * (n - 1)
-            lo = int(np.floor(pos))
-            hi = min(lo + 1, n - 1)
-            out.append(lerp(srt[lo], srt[hi], pos - lo))
-        return np.unique(np.array(out))
-
-    def gain_of(nl, sl, ql, nt, st, qt):
-        if kind == "classification":
-            def g(n, s):
-                p = s / n
-                return 1.0 - p * p - (1.0 - p) * (1.0 - p)
-            nr, sr = nt - nl, st - sl
-            return g(nt, st) - (nl / nt) * g(nl, sl) - (nr / nt) * g(nr, sr)
-        def sse(n, s, q):
-            return q - s * s / n
-        return sse(nt, st, qt) - sse(nl, sl, ql) - sse(nt - nl, st - sl, qt - ql)
-
-    def grow(node_id, depth, x, y, first_y, out):
-        n = len(y)
-        value = float(np.mean(y))
-        record = [node_id, depth, n, value, None, None, None]
-        out.append(record)
-        if depth >= max_depth or n < min_samples_split:
-            return
-        if kind == "classification":
-            if y.min() == y.max():
-                return
-        else:
-            if np.max(np.abs(y - first_y)) <= 1e-8 + 1e-5 * abs(first_y):
-                return
-        best = None
-        st, qt = float(np.sum(y)), float(np.sum(y * y))
-        for j in range(x.shape[1]):
-            col = x[:, j]
-            for t in candidates(col):
-                left = col <= t
-                nl = int(np.count_nonzero(left))
-                if nl == 0 or nl == n:
-                    continue
-                yl = y[left]
-                gain = gain_of(float(nl), float(np.sum(yl)), float(np.sum(yl * yl)), float(n), st, qt)
-                key = (-round(gain, digits), j, t)
-                if best is None or key < best[0]:
-                    best = (key, j, float(t), gain)
-        if best is None or best[3] <= 0:
-            return
-        _, j, t, gain = best
-        record[4], record[5], record[6] = features[j], t, float(gain)
-        left = x[:, j] <= t
-        for child, mask in ((2 * node_id + 1, left), (2 * node_id + 2, ~left)):
-            yc = y[mask]
-            grow(child, depth + 1, x[mask], yc, float(yc[0]), out)
-
-    def build(pdf: pd.DataFrame) -> pd.DataFrame:
-        pdf = pdf.sort_values(["_order", "_id"], kind="mergesort")
-        x = pdf[list(features)].to_numpy(dtype=float)
-        y = pdf["_y"].to_numpy(dtype=float)
-        out: list[list] = []
-        grow(int(pdf["_node"].iloc[0]), int(pdf["_depth"].iloc[0]), x, y, float(y[0]), out)
-        return pd.DataFrame(out, columns=["node_id", "depth", "rows", "value", "feature", "threshold", "gain"])
-
-    return build
-
-
 def grow_tree(
     rows: DataFrame,
     features: Sequence[str],
@@ -157,7 +69,6 @@ def grow_tree(
     max_cut_points: int = 10,
     order_col: str = "order_time",
     id_col: str = "source_row_id",
-    local_limit: int = 200_000,
 ) -> Tree:
     """Grow a Gini (classification) or squared-error (regression) tree.
 
@@ -166,10 +77,6 @@ def grow_tree(
     of the first row's in time order), when no split has both sides
     non-empty, or when the best gain is at most 0. Rows with value <=
     threshold go left. Leaves hold the mean label.
-
-    Nodes with at most ``local_limit`` rows are finished in one task each
-    (grouped by node, NumPy inside ``applyInPandas``) with the same rules;
-    larger nodes are split by distributed jobs, level by level.
     """
     digits = 12 if kind == "classification" else 9
     features = list(features)
@@ -199,15 +106,6 @@ def grow_tree(
                 pure = max(r["hi"] - r["first"], r["first"] - r["lo"]) <= tol
             if not pure:
                 splittable.append(r["_node"])
-        local = [nid for nid in splittable if tree.nodes[nid].rows <= local_limit]
-        splittable = [nid for nid in splittable if nid not in local]
-        if local:
-            build = _local_builder(features, kind, max_depth, min_samples_split, max_cut_points, digits)
-            small = current.where(F.col("_node").isin(local)).select(
-                F.col("_node"), F.lit(depth).alias("_depth"), F.col(order_col).alias("_order"), F.col(id_col).alias("_id"), *features, "_y"
-            )
-            for r in small.groupBy("_node").applyInPandas(build, NODE_SCHEMA).collect():
-                tree.nodes[r["node_id"]] = Node(r["node_id"], r["depth"], r["rows"], r["value"], r["feature"], r["threshold"], r["gain"])
         if not splittable:
             break
         active = current.where(F.col("_node").isin(splittable))

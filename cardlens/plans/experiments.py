@@ -33,6 +33,10 @@ MARGIN_MODELS = ("linear_svm",)
 Fitted = tuple[DataFrame, list[tuple[str, float]] | None]
 
 
+def _importances(grown: list[trees.Tree], feats: list[str]) -> list[tuple[str, float]]:
+    return [(f, v) for _, f, v in trees.tree_importance_rows("", grown, feats)]
+
+
 def _classifier(name: str, params: dict) -> Callable[[DataFrame, DataFrame], Fitted]:
     feats = CLASSIFICATION_FEATURES
 
@@ -49,12 +53,11 @@ def _classifier(name: str, params: dict) -> Callable[[DataFrame, DataFrame], Fit
             return out(rows, t.expression(), 0.5), list(t.importances(feats).items())
     elif name == "random_forest":
         def fit(train, rows):
-            m = forests.fit_forest(
+            grown = forests.fit_forest_trees(
                 train, feats, "class", "classification", params.get("n_estimators", 15), params.get("max_depth", 6),
                 params.get("min_samples_split", 20), params.get("random_state", 42),
             )
-            scored = forests.forest_scores(m, rows, feats, "classification")
-            return out(scored, F.col("_score"), 0.5), forests.forest_importances(m, feats)
+            return out(rows, forests.forest_score(grown), 0.5), _importances(grown, feats)
     elif name == "linear_svm":
         def fit(train, rows):
             m = linear.fit_linear_svm(train, feats, "class", params.get("regularization_strength", 0.01), params.get("class_weight", 1.0))
@@ -87,20 +90,18 @@ def _regressor(name: str, params: dict) -> Callable[[DataFrame, DataFrame], Fitt
             return rows.select("source_row_id", t.expression().alias("prediction")), list(t.importances(feats).items())
     elif name == "random_forest_regressor":
         def fit(train, rows):
-            m = forests.fit_forest(
+            grown = forests.fit_forest_trees(
                 train, feats, target, "regression", params.get("n_estimators", 15), params.get("max_depth", 6),
                 params.get("min_samples_split", 20), params.get("random_state", 42),
             )
-            scored = forests.forest_scores(m, rows, feats, "regression")
-            return scored.select("source_row_id", F.col("_score").alias("prediction")), forests.forest_importances(m, feats)
+            return rows.select("source_row_id", forests.forest_score(grown).alias("prediction")), _importances(grown, feats)
     elif name == "gradient_boosting_regressor":
         def fit(train, rows):
             m = boosting.fit_gradient_boosting(
                 train, feats, target, int(params.get("n_estimators", 30)), params.get("learning_rate", 0.05),
                 params.get("max_depth", 2), params.get("min_samples_split", 20),
             )
-            imps = trees.tree_importance_rows("", m.trees, feats)
-            return rows.select("source_row_id", m.prediction().alias("prediction")), [(f, v) for _, f, v in imps]
+            return rows.select("source_row_id", m.prediction().alias("prediction")), _importances(m.trees, feats)
     else:
         raise ValueError(f"unknown regressor {name}")
     return fit

@@ -182,22 +182,21 @@ def linear_svm_fit(spark: SparkSession, data_dir: str, l2: float = 0.01, weight:
 
 
 def random_forest_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
-    from cardlens.ml.forests import fit_forest, forest_scores
+    from cardlens.ml.forests import fit_forest_trees, forest_score
 
     data = _data(spark, data_dir)
-    model = fit_forest(data.scaled_train, CLASSIFICATION_FEATURES, "class", "classification", 15, 6, 20)
-    scored = forest_scores(model, data.scaled_test, CLASSIFICATION_FEATURES, "classification")
-    return scored.select("source_row_id", F.col("_score").alias("probability"), F.when(F.col("_score") >= 0.5, 1).otherwise(0).alias("prediction"))
+    grown = fit_forest_trees(data.scaled_train, CLASSIFICATION_FEATURES, "class", "classification", 15, 6, 20)
+    return data.scaled_test.select("source_row_id", forest_score(grown).alias("probability")).withColumn(
+        "prediction", F.when(F.col("probability") >= 0.5, 1).otherwise(0)
+    )
 
 
 def random_forest_regressor(spark: SparkSession, data_dir: str) -> DataFrame:
-    from cardlens.ml.forests import fit_forest, forest_scores
+    from cardlens.ml.forests import fit_forest_trees, forest_score
 
     data = _data(spark, data_dir)
-    model = fit_forest(data.regression_train, REGRESSION_FEATURES, "log_amount", "regression", 12, 5, 25)
-    return forest_scores(model, data.regression_test, REGRESSION_FEATURES, "regression").select(
-        "source_row_id", F.col("_score").alias("prediction")
-    )
+    grown = fit_forest_trees(data.regression_train, REGRESSION_FEATURES, "log_amount", "regression", 12, 5, 25)
+    return data.regression_test.select("source_row_id", forest_score(grown).alias("prediction"))
 
 
 def pca_projection(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -18,7 +18,8 @@ from cardlens.plans.experiments import experiments_for_folder
 from cardlens.plans.layers import DataLayers
 from cardlens.plans.training_data import ClusterSample
 from cardlens.sources import feed as feed_source
-from cardlens.sources.catalog import Store
+from cardlens.session import new_folder
+from cardlens.sources.catalog import VIEW_SQL, Store
 
 TREE_MODELS = ["decision_tree", "random_forest", "decision_tree_regressor", "random_forest_regressor", "gradient_boosting_regressor"]
 
@@ -118,9 +119,9 @@ def data_layers_build(spark: SparkSession, data_dir: str) -> DataFrame:
     store.replace_layer(S.RAW_TABLE, layers.raw)
     store.replace_layer(S.CLEANED_TABLE, layers.cleaned)
     store.replace_layer(S.FEATURE_TABLE, layers.features)
-    data_run_log(spark, data_dir)
     for name, df in (("raw", layers.raw.select(*S.CANONICAL)), ("cleaned", layers.cleaned.select(*S.CANONICAL)), ("features", layers.features)):
         store.write_csv(name, df)
+    data_run_log(spark, data_dir)
     return layers.features
 
 
@@ -224,7 +225,7 @@ def training_summary(spark: SparkSession, data_dir: str) -> DataFrame:
         .crossJoin(nested(res.regression, "regression_results", ["model_name"]))
         .crossJoin(best.select(F.struct("model_name", "f1", "registry_order").alias("best_model")))
         .crossJoin(nested(imps, "feature_importance", ["rank"]))
-        .crossJoin(nested(clusters.withColumn("_o", F.struct("time_seconds", "source_row_id")), "cluster_preview", ["_o"]))
+        .crossJoin(nested(clusters, "cluster_preview", ["time_seconds", "source_row_id"]))
         .select("*", paths.alias("report_paths"))
     )
     path = store.write_json("training_summary", doc)
@@ -278,12 +279,19 @@ ORDER BY h.hour_bucket
 
 
 def sql_over_layers(spark: SparkSession, data_dir: str, query: str = DEFAULT_LAYER_QUERY) -> DataFrame:
-    """Run a caller's Spark SQL over the stored layers, run logs and summary views."""
-    store = Store(spark)
-    store.declare()
-    layers = _layers(spark, data_dir)
-    if spark.table(S.FEATURE_TABLE).limit(1).count() == 0:
-        store.replace_layer(S.RAW_TABLE, layers.raw)
-        store.replace_layer(S.CLEANED_TABLE, layers.cleaned)
-        store.replace_layer(S.FEATURE_TABLE, layers.features)
-    return spark.sql(query)
+    """Run a caller's Spark SQL over the folder's layers, the run logs and the summary views.
+
+    The layers' names stand for the rows built from this folder, in a session
+    of their own. So another run that replaces the stored tables meanwhile
+    neither changes the answer nor takes away files that it reads.
+    """
+    Store(spark).declare()
+    layers, own = _layers(spark, data_dir), spark.newSession()
+    frames = {S.RAW_TABLE: layers.raw, S.CLEANED_TABLE: layers.cleaned, S.FEATURE_TABLE: layers.features}
+    for name, frame in frames.items():
+        target = new_folder(spark, name)
+        frame.write.parquet(target)
+        own.read.parquet(target).createOrReplaceTempView(name)
+    for name, statement in VIEW_SQL.items():
+        own.sql(f"CREATE OR REPLACE TEMPORARY VIEW {name} AS {statement}")
+    return own.sql(query)

@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from functools import cached_property
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from cardlens.ml.scaling import StandardScaler
@@ -95,11 +95,10 @@ class TrainingData:
 class ClusterSample:
     """The clustering sample, standardised over itself and projected on two principal axes."""
 
-    def __init__(self, layers: DataLayers, size: int | None = 300, seed: int = 42, max_points: int = 2_000):
+    def __init__(self, layers: DataLayers, size: int | None = 300, seed: int = 42):
         self.layers = layers
         self.size = size
         self.seed = seed
-        self.max_points = max_points
 
     @classmethod
     def for_folder(cls, spark: SparkSession, data_dir: str) -> "ClusterSample":
@@ -151,27 +150,9 @@ class ClusterSample:
 
     @cached_property
     def hierarchical(self) -> DataFrame:
-        """Average-linkage labels; the sample is bounded, so its points are merged on the driver."""
-        import numpy as np
-
-        from cardlens.ml.clustering import average_linkage_labels, kmeans
-
-        spark = self.projected.sparkSession
-        n = self.projected.count()
-        if n <= self.max_points:
-            rows = self.projected.orderBy("position", "source_row_id").select("source_row_id", "pca_1", "pca_2").collect()
-            pts = np.array([[r["pca_1"], r["pca_2"]] for r in rows], dtype=float).reshape(-1, 2)
-            labels = average_linkage_labels(pts, 3)
-            data = [(r["source_row_id"], int(l)) for r, l in zip(rows, labels)]
-            return spark.createDataFrame(data, "source_row_id long, hierarchical_cluster int")
-        # Larger samples: merge weighted k-means centroids, then label rows by their centroid.
-        model, assigned, _ = kmeans(self.projected, ["pca_1", "pca_2"], self.max_points, self.seed)
-        sizes = dict(assigned.groupBy("kmeans_cluster").count().collect())
-        centres = np.array([c for c in model.clusterCenters()])
-        weights = np.array([sizes.get(i, 0) for i in range(len(centres))], dtype=float)
-        keep = weights > 0
-        labels = average_linkage_labels(centres[keep], 3, weights[keep])
-        mapping = spark.createDataFrame(
-            [(int(i), int(l)) for i, l in zip(np.nonzero(keep)[0], labels)], "kmeans_cluster int, hierarchical_cluster int"
-        )
-        return assigned.join(F.broadcast(mapping), "kmeans_cluster").select("source_row_id", "hierarchical_cluster")
+        """Average-linkage clusters; points are numbered in time order."""
+        from cardlens.ml.clustering import average_linkage
+
+        place = F.row_number().over(Window.orderBy("position", "source_row_id")) - 1
+        points = self.projected.select(F.col("source_row_id").alias("id"), place.cast("long").alias("place"), F.array("pca_1", "pca_2").alias("x"))
+        return materialise(average_linkage(materialise(points), 3).select(F.col("id").alias("source_row_id"), F.col("cluster").alias("hierarchical_cluster")))

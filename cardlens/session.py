@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+import uuid
+
+from pyspark.sql import SparkSession
 
 STORE_CONF = "spark.cardlens.store.dir"
 
@@ -20,15 +22,9 @@ def checkpoint_dir(spark: SparkSession) -> str | None:
     return None
 
 
-def reliable_checkpoint(df: DataFrame) -> DataFrame:
-    """Cut lineage with a reliable checkpoint in the cluster's checkpoint folder.
-
-    Falls back to the plain DataFrame when no checkpoint folder is configured,
-    so that small interactive sessions still work.
-    """
-    if checkpoint_dir(df.sparkSession) is None:
-        return df
-    return df.checkpoint(eager=True)
+def new_folder(spark: SparkSession, name: str) -> str:
+    """Path of a folder that does not exist yet, in the checkpoint folder or else in the store."""
+    return f"{(checkpoint_dir(spark) or store_dir(spark)).rstrip('/')}/cardlens-{name}-{uuid.uuid4().hex}"
 
 
 def store_dir(spark: SparkSession) -> str:

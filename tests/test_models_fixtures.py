@@ -2,7 +2,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from cardlens.ml import boosting, clustering, linear, trees
+from cardlens.ml import boosting, clustering, forests, linear, trees
 from cardlens.ml.neighbours import knn_neighbours
 from cardlens.operators import splits
 
@@ -23,53 +23,88 @@ def test_weighted_stump_fixture(spark):
     assert (best["threshold"], best["polarity"]) == (3.0, 1) and best["error"] == pytest.approx(0.2)
 
 
-@pytest.mark.parametrize("local_limit", [0, 10_000])
-def test_adaboost_one_round(spark, local_limit):
+def test_adaboost_one_round(spark):
     df = spark.createDataFrame([(float(x), y) for x, y in zip(range(1, 6), [0, 0, 1, 0, 1])], "x double, class int")
-    model = boosting.fit_adaboost(df, ["x"], "class", rounds=1, local_limit=local_limit)
-    s = model.stumps[0]
+    s = boosting.fit_adaboost(df, ["x"], "class", rounds=1).stumps[0]
     assert (s.threshold, s.polarity) == (3.0, 1) and s.alpha == pytest.approx(np.log(2))
 
 
-def test_adaboost_paths_agree(spark):
+def test_adaboost_rounds_pick_the_least_weighted_error(spark):
     rng = np.random.default_rng(5)
-    rows = [(int(i), float(a), float(b), int(a + 0.3 * b > 0.2)) for i, (a, b) in enumerate(rng.normal(size=(120, 2)))]
-    df = spark.createDataFrame(rows, "source_row_id long, a double, b double, class int")
-    local = boosting.fit_adaboost(df, ["a", "b"], "class", rounds=4, local_limit=10_000)
-    dist = boosting.fit_adaboost(df, ["a", "b"], "class", rounds=4, local_limit=0)
-    assert [(s.feature, s.threshold, s.polarity) for s in local.stumps] == [(s.feature, s.threshold, s.polarity) for s in dist.stumps]
-    assert [s.alpha for s in local.stumps] == pytest.approx([s.alpha for s in dist.stumps])
+    x = np.round(rng.normal(size=(120, 2)), 1)
+    y = np.where(x[:, 0] + 0.3 * x[:, 1] > 0.2, 1, -1)
+    df = spark.createDataFrame([(float(a), float(b), int(c > 0)) for (a, b), c in zip(x, y)], "a double, b double, class int")
+    weight = np.full(120, 1 / 120)
+    for stump in boosting.fit_adaboost(df, ["a", "b"], "class", rounds=4).stumps:
+        errors = {
+            (f, t, p): weight[np.where(x[:, f] < t, -p, p) != y].sum() for f in (0, 1) for t in np.quantile(x[:, f], np.linspace(0.1, 0.9, 8)) for p in (1, -1)
+        }
+        vote = np.where(x[:, "ab".index(stump.feature)] < stump.threshold, -stump.polarity, stump.polarity)
+        error = weight[vote != y].sum()
+        assert error == pytest.approx(min(errors.values()))
+        assert stump.alpha == pytest.approx(0.5 * np.log((1 - error) / error))
+        weight = weight * np.exp(-stump.alpha * y * vote)
+        weight /= weight.sum()
 
 
 @pytest.mark.parametrize("kind", ["classification", "regression"])
-def test_tree_paths_agree(spark, kind):
+def test_tree_splits_are_the_best_of_their_nodes(spark, kind):
     rng = np.random.default_rng(9)
     x = rng.normal(size=(400, 3))
     y = (x[:, 0] + 0.5 * x[:, 1] > 0).astype(float) if kind == "classification" else x[:, 0] * 2 + rng.normal(size=400) * 0.1
     rows = [(i, float(i), *map(float, x[i]), float(y[i])) for i in range(400)]
     df = spark.createDataFrame(rows, "source_row_id long, order_time double, a double, b double, c double, y double")
-    local = trees.grow_tree(df, ["a", "b", "c"], "y", kind, 3, 20, local_limit=10_000)
-    dist = trees.grow_tree(df, ["a", "b", "c"], "y", kind, 3, 20, local_limit=0)
-    assert sorted(local.nodes) == sorted(dist.nodes)
-    for k in local.nodes:
-        a, b = local.nodes[k], dist.nodes[k]
-        assert (a.feature, a.rows) == (b.feature, b.rows)
-        assert a.value == pytest.approx(b.value)
-        if a.threshold is not None:
-            assert a.threshold == pytest.approx(b.threshold)
-
-
-def test_gradient_boosting_paths_agree(spark):
-    rng = np.random.default_rng(11)
-    x = rng.normal(size=(300, 2))
-    y = x[:, 0] * 1.5 - x[:, 1] + rng.normal(size=300) * 0.2
-    df = spark.createDataFrame([(i, float(i), float(a), float(b), float(t)) for i, ((a, b), t) in enumerate(zip(x, y))],
-                               "source_row_id long, order_time double, a double, b double, label double")
-    local = boosting.fit_gradient_boosting(df, ["a", "b"], "label", rounds=3, local_limit=10_000)
-    dist = boosting.fit_gradient_boosting(df, ["a", "b"], "label", rounds=3, local_limit=0)
-    a = [r[0] for r in df.orderBy("source_row_id").select(local.prediction()).collect()]
-    b = [r[0] for r in df.orderBy("source_row_id").select(dist.prediction()).collect()]
-    assert a == pytest.approx(b)
+    tree = trees.grow_tree(df, ["a", "b", "c"], "y", kind, 3, 20)
+
+    def spread(values):
+        return values.var() * (2 if kind == "classification" else len(values))
+
+    def gain(values, left):
+        share = (left.mean(), 1 - left.mean()) if kind == "classification" else (1, 1)
+        return spread(values) - share[0] * spread(values[left]) - share[1] * spread(values[~left])
+
+    def check(number, inside):
+        node, own = tree.nodes[number], y[inside]
+        assert node.rows == inside.sum() and node.value == pytest.approx(own.mean())
+        if node.is_leaf:
+            assert node.depth == 3 or node.rows < 20 or len(set(own)) == 1
+            return
+        cuts = [(f, t) for f in range(3) for t in np.quantile(x[inside, f], np.linspace(0.1, 0.9, 10))]
+        assert node.gain == pytest.approx(max(gain(own, x[inside, f] <= t) for f, t in cuts))
+        left = x[:, "abc".index(node.feature)] <= node.threshold
+        check(2 * number + 1, inside & left)
+        check(2 * number + 2, inside & ~left)
+
+    check(0, np.ones(400, bool))
+
+
+def forest_rows(spark, labels):
+    rng = np.random.default_rng(1)
+    return spark.createDataFrame([(i, *map(float, rng.normal(size=4)), float(y)) for i, y in enumerate(labels)], "source_row_id long, a double, b double, c double, d double, y double")
+
+
+def test_forest_splits_off_few_rows_but_no_small_node(spark):
+    rows = forest_rows(spark, [1] * 3 + [0] * 200).withColumn("a", F.when(F.col("y") == 1, 9.0).otherwise(F.col("a")))
+    grown = forests.fit_forest_trees(rows, ["a", "b", "c", "d"], "y", "classification", 8, 5, 20)
+    inner = [n for t in grown for n in t.nodes.values() if not n.is_leaf]
+    assert min(n.rows for n in inner) >= 20
+    assert min(n.rows for t in grown for n in t.nodes.values()) < 10
+
+
+def test_forest_of_one_class_scores_it(spark):
+    for label in (0, 1):
+        rows = forest_rows(spark, [label] * 50)
+        grown = forests.fit_forest_trees(rows, ["a", "b", "c", "d"], "y", "classification", 3, 4, 20)
+        assert {r[0] for r in rows.select(forests.forest_score(grown)).collect()} == {float(label)}
+
+
+def test_regression_forest_gains_grow_with_the_node(spark):
+    rows = forest_rows(spark, range(300)).withColumn("y", F.when(F.col("a") > 0, 10.0).otherwise(0.0) + F.col("b"))
+    (tree,) = forests.fit_forest_trees(rows, ["a", "b", "c", "d"], "y", "regression", 1, 3, 20)
+    for n, node in tree.nodes.items():
+        if not node.is_leaf:
+            left, right = tree.nodes[2 * n + 1], tree.nodes[2 * n + 2]
+            assert node.gain == pytest.approx(left.rows * (left.value - node.value) ** 2 + right.rows * (right.value - node.value) ** 2, rel=1e-6)
 
 
 def test_gradient_boosting_fixture(spark):
@@ -132,9 +167,25 @@ def test_pca_and_kmeans_on_two_blobs(spark):
     assert inertia >= 0
 
 
-def test_average_linkage_fixture():
-    labels = clustering.average_linkage_labels(np.array([[0.0], [1.0], [5.0], [7.0], [20.0]]), 3)
-    assert list(labels) == [1, 1, 2, 2, 0]
+def linkage(spark, x, clusters=3):
+    points = spark.createDataFrame([(100 + i, i, [float(v) for v in np.atleast_1d(p)]) for i, p in enumerate(x)], "id long, place long, x array<double>")
+    return [r.cluster for r in clustering.average_linkage(points, clusters).orderBy("id").collect()]
+
+
+def test_average_linkage_fixture(spark):
+    assert linkage(spark, [0.0, 1.0, 5.0, 7.0, 20.0]) == [1, 1, 2, 2, 0]
+    assert linkage(spark, [3.0, 1.0]) == [0, 1]
+
+
+def test_average_linkage_merges_the_closest_clusters_first(spark):
+    x = np.random.default_rng(3).normal(size=(25, 2))
+    clusters = [[i] for i in range(25)]
+    while len(clusters) > 3:
+        apart = {(i, j): np.mean([np.linalg.norm(x[a] - x[b]) for a in clusters[i] for b in clusters[j]]) for j in range(len(clusters)) for i in range(j)}
+        i, j = min(apart, key=apart.get)
+        clusters = [c for n, c in enumerate(clusters) if n not in (i, j)] + [clusters[i] + clusters[j]]
+    expected = {point: label for label, members in enumerate(clusters) for point in members}
+    assert linkage(spark, x) == [expected[i] for i in range(25)]
 
 
 def test_linear_svm_is_near_its_optimum(spark):
