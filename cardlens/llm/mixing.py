@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from cardlens.llm.scratch import stored
-from cardlens.llm.words import GAP, WORD, word_count
+from cardlens.llm.words import GAP, WORD, with_value, word_count
 
 BLOCK_WORDS = 128
 #: Weights of the sources in the order of their names, repeating.
@@ -171,8 +171,8 @@ def mixed_documents(docs: DataFrame) -> DataFrame:
     taken = pieces.groupBy("doc_id", "tie").agg(F.sort_array(F.collect_list(F.struct("pass_no", "first_word", "n_words"))).alias("pieces"))
     whole = docs.select(F.struct("*").alias("document"), "doc_id", F.xxhash64("text").alias("tie"))
     spaced = F.regexp_extract_all(F.concat("document.text", F.lit("\n")), F.lit(WORD + GAP), F.lit(0))
-    text = F.array_join(
-        F.transform("pieces", lambda p: F.array_join(F.slice(F.col("spaced"), p["first_word"] + 1, p["n_words"]), "")), ""
+    text = with_value(
+        spaced, lambda found: F.array_join(F.transform("pieces", lambda p: F.array_join(F.slice(found, p["first_word"] + 1, p["n_words"]), "")), "")
     )
     columns = [F.regexp_replace("text", r"\n$", "").alias(c) if c == "text" else F.col(f"document.`{c}`") for c in docs.columns]
-    return whole.join(taken, ["doc_id", "tie"]).withColumn("spaced", spaced).select("document", text.alias("text")).select(*columns)
+    return whole.join(taken, ["doc_id", "tie"]).select("document", text.alias("text")).select(*columns)
