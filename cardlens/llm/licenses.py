@@ -20,6 +20,8 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cardlens.llm.words import with_value
+
 LEAST_DICE = 0.8
 
 #: Notices and opening paragraphs of public licences, by SPDX identifier.
@@ -93,8 +95,12 @@ def template_pairs(text: str) -> list[str]:
 
 def word_pairs(passage_words: Column) -> Column:
     """The distinct pairs of consecutive words."""
-    starts = F.sequence(F.lit(1), F.size(passage_words) - 1)
-    return F.array_distinct(F.transform(starts, lambda i: F.concat_ws(" ", F.element_at(passage_words, i), F.element_at(passage_words, i + 1))))
+
+    def pairs(found: Column) -> Column:
+        starts = F.sequence(F.lit(1), F.size(found) - 1)
+        return F.transform(starts, lambda i: F.concat_ws(" ", F.element_at(found, i), F.element_at(found, i + 1)))
+
+    return F.array_distinct(with_value(passage_words, pairs))
 
 
 def passages(docs: DataFrame) -> DataFrame:
