@@ -175,11 +175,9 @@ def fit_linear_svm(
         h = hess / n + penalty
         return value, g, h + max(1e-10, 1e-8 * float(np.max(np.abs(np.diag(h))))) * np.eye(d)
 
-    # The optimum moves little between neighbouring levels, so few steps follow it.
-    levels = [x for a, b in zip(smoothing_steps, smoothing_steps[1:]) for x in np.geomspace(a, b, 3)[:-1]] + [smoothing_steps[-1]]
     lengths = 0.25 ** np.arange(12)[:, None]
     try:
-        for smooth in levels:
+        for smooth in smoothing_steps:
             current, g, h = evaluate(beta, smooth)
             for _ in range(max_iter):
                 # Where the hinge bends, Newton's direction may fail; the gradient's does not.
@@ -187,7 +185,7 @@ def fit_linear_svm(
                 values = _smoothed_hinge(rows, features, trials, smooth) / n + 0.5 * l2 * (trials[:, 1:] ** 2).sum(axis=1)
                 best = int(np.argmin(values))
                 gained = current - float(values[best])
-                if gained <= 1e-11 * abs(current):
+                if gained <= 1e-9 * abs(current):
                     break
                 beta = trials[best]
                 current, g, h = evaluate(beta, smooth)

@@ -110,7 +110,7 @@ def grow_tree(
             break
         active = current.where(F.col("_node").isin(splittable))
         long_df = splits.long_values(active, features, keep=["_node", "_y"])
-        cuts = splits.cut_points(long_df, ["_node"], max_cut_points)
+        cuts = splits.cut_points(long_df, ["_node"], max_cut_points, most_rows=max(tree.nodes[n].rows for n in splittable))
         gains_fn = splits.gini_gains if kind == "classification" else splits.variance_gains
         gains = gains_fn(long_df, cuts, ["_node"], label="_y")
         best = {g[0]: r for g, r in splits.best_split(gains, digits).items()}

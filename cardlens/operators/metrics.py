@@ -67,12 +67,12 @@ def roc_auc(scored: DataFrame, keys: Sequence[str] = ("model_name",), label: str
     groups = _score_groups(scored, keys, label, score)
     cum = running_sums(groups, [F.col(score).desc()], ["_pos"], group=keys, suffix="_higher", inclusive=False)
     return cum.groupBy(*keys).agg(
-        F.sum(F.col("_neg") * (F.col("_pos_higher") + F.col("_pos") / F.lit(2.0))).alias("_area"),
+        F.sum(F.col("_neg").cast("double") * (F.col("_pos_higher") + F.col("_pos") / F.lit(2.0))).alias("_area"),
         F.sum("_pos").alias("_p"),
         F.sum("_neg").alias("_n"),
     ).select(
         *keys,
-        F.when((F.col("_p") > 0) & (F.col("_n") > 0), F.col("_area") / (F.col("_p") * F.col("_n")).cast("double"))
+        F.when((F.col("_p") > 0) & (F.col("_n") > 0), F.col("_area") / (F.col("_p").cast("double") * F.col("_n")))
         .otherwise(F.lit(0.0))
         .alias("roc_auc"),
     )

@@ -51,12 +51,16 @@ def _sorted_cut_points(sorted_vals, m: int):
     return F.when(F.size(distinct) <= m, distinct).otherwise(F.array_distinct(F.array(*quantiles)))
 
 
-def cut_points(long_df: DataFrame, group: Sequence[str] = (), m: int = 10, exact_limit: int = 200_000) -> DataFrame:
+def cut_points(
+    long_df: DataFrame, group: Sequence[str] = (), m: int = 10, exact_limit: int = 200_000, most_rows: int | None = None
+) -> DataFrame:
     """Candidate thresholds per (group, feature): the distinct values when at most m,
     else the distinct interpolated quantiles at m even levels from 0.1 to 0.9.
 
     Groups of at most ``exact_limit`` values are sorted in one task each;
-    larger groups use the distributed order statistics of ``quantiles``.
+    larger groups use the distributed order statistics of ``quantiles``, with
+    the same results. ``most_rows``, the largest group's rows if known, saves
+    counting them.
     Returns (group..., feature, feature_index, threshold).
     """
     from pyspark.sql import types as T
@@ -65,7 +69,8 @@ def cut_points(long_df: DataFrame, group: Sequence[str] = (), m: int = 10, exact
     keys = [*group, "feature", "feature_index"]
     vals = long_df.where(F.col("value").isNotNull() & ~F.isnan("value"))
     counts = vals.groupBy(*keys).agg(F.count(F.lit(1)).alias("_n"))
-    large_keys = counts.where(F.col("_n") > exact_limit).select(*keys).collect()
+    bounded = most_rows is not None and most_rows <= exact_limit
+    large_keys = [] if bounded else counts.where(F.col("_n") > exact_limit).select(*keys).collect()
     small_vals = vals
     parts = []
     if large_keys:

@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import json
 from collections.abc import Callable
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass, field
 from functools import reduce
 
@@ -28,6 +29,7 @@ from cardlens.sources.feed import read_table
 CLASSIFIERS = ["logistic_regression", "decision_tree", "random_forest", "linear_svm", "knn", "adaboost"]
 REGRESSORS = ["linear_regression", "decision_tree_regressor", "random_forest_regressor", "gradient_boosting_regressor"]
 MARGIN_MODELS = ("linear_svm",)
+FITS_AT_A_TIME = 8
 
 # Scorer: (train rows, rows to score) -> (source_row_id, score, prediction[, importances])
 Fitted = tuple[DataFrame, list[tuple[str, float]] | None]
@@ -134,26 +136,43 @@ def _registry(spark: SparkSession, data_dir: str) -> dict[str, dict]:
     return {r["model_name"]: {"task_type": r["task_type"], "order": r["registry_order"], "params": json.loads(r["params"])} for r in reg}
 
 
+def _fit_all(
+    registry: dict[str, dict], task: str, model: Callable, folds: list[tuple[DataFrame, DataFrame]], last: tuple[DataFrame, DataFrame],
+    labels: DataFrame, metric: Callable[[DataFrame, DataFrame, str], float],
+) -> tuple[list[tuple], list[DataFrame], list[tuple]]:
+    """Fit each model of a task on every fold and on all training rows.
+
+    Fits do not depend on each other, so several submit their jobs at a time.
+    Returns cross-validation rows, holdout predictions and importances, in registry order.
+    """
+    names = sorted((n for n in registry if registry[n]["task_type"] == task), key=lambda n: registry[n]["order"])
+
+    def validate(name: str, fold: tuple[DataFrame, DataFrame]) -> float:
+        return float(metric(model(name, registry[name]["params"])(*fold)[0], fold[1], name))
+
+    def score(name: str) -> tuple[DataFrame, list[tuple]]:
+        pred, importances = model(name, registry[name]["params"])(*last)
+        stored = materialise(pred.join(labels, "source_row_id").withColumn("model_name", F.lit(name)))
+        return stored, [(name, f, float(v)) for f, v in importances or ()]
+
+    with ThreadPoolExecutor(FITS_AT_A_TIME) as pool:
+        final = {n: pool.submit(score, n) for n in names}
+        validated = {n: [pool.submit(validate, n, fold) for fold in folds] for n in names}
+        cv = [(n, task, len(folds), sum(f.result() for f in validated[n]) / len(folds) if folds else 0.0) for n in names]
+        return cv, [final[n].result()[0] for n in names], [row for n in names for row in final[n].result()[1]]
+
+
 def run_experiments(spark: SparkSession, data_dir: str, folds: int = 3) -> ExperimentResults:
     data = TrainingData.for_folder(spark, data_dir)
     registry = _registry(spark, data_dir)
     train, test = data.scaled_train, data.scaled_test
     labels = test.select("source_row_id", F.col("class").alias("label"))
-    cv_rows, scored, imp_rows = [], [], []
-    cls_folds = _folds(train, folds)
-    for name in sorted([n for n in registry if registry[n]["task_type"] == "classification"], key=lambda n: registry[n]["order"]):
-        fit = _classifier(name, registry[name]["params"])
-        f1s = []
-        for tr, va in cls_folds:
-            pred, _ = fit(tr, va)
-            va_labels = va.select("source_row_id", F.col("class").alias("label"))
-            m = metrics.classification_metrics(pred.join(va_labels, "source_row_id").withColumn("model_name", F.lit(name)), with_auc=False)
-            f1s.append(m.first()["f1"])
-        cv_rows.append((name, "classification", len(f1s), float(sum(f1s) / len(f1s)) if f1s else 0.0))
-        pred, imps = fit(train, test)
-        scored.append(materialise(pred.join(labels, "source_row_id").withColumn("model_name", F.lit(name))))
-        if imps is not None:
-            imp_rows += [(name, f, float(v)) for f, v in imps]
+
+    def classifier_metric(pred: DataFrame, rows: DataFrame, name: str) -> float:
+        truth = rows.select("source_row_id", F.col("class").alias("label"))
+        return metrics.classification_metrics(pred.join(truth, "source_row_id").withColumn("model_name", F.lit(name)), with_auc=False).first()["f1"]
+
+    cv_rows, scored, imp_rows = _fit_all(registry, "classification", _classifier, _folds(train, folds), (train, test), labels, classifier_metric)
     holdout_scores = reduce(DataFrame.unionByName, scored)
     rescaled = metrics.rescale_scores(holdout_scores, MARGIN_MODELS).drop("score").withColumnRenamed("score01", "score")
     cls = metrics.classification_metrics(rescaled.drop("predicted"))
@@ -164,20 +183,13 @@ def run_experiments(spark: SparkSession, data_dir: str, folds: int = 3) -> Exper
 
     rtrain, rtest = data.regression_train, data.regression_test
     rlabels = rtest.select("source_row_id", F.col("log_amount").alias("label"))
-    reg_folds = _folds(rtrain, folds)
-    reg_cv, forecasts = [], []
-    for name in sorted([n for n in registry if registry[n]["task_type"] == "regression"], key=lambda n: registry[n]["order"]):
-        fit = _regressor(name, registry[name]["params"])
-        r2s = []
-        for tr, va in reg_folds:
-            pred, _ = fit(tr, va)
-            va_labels = va.select("source_row_id", F.col("log_amount").alias("label"))
-            r2s.append(metrics.regression_metrics(pred.join(va_labels, "source_row_id").withColumn("model_name", F.lit(name))).first()["r2"])
-        reg_cv.append((name, "regression", len(r2s), float(sum(r2s) / len(r2s)) if r2s else 0.0))
-        pred, imps = fit(rtrain, rtest)
-        forecasts.append(materialise(pred.join(rlabels, "source_row_id").withColumn("model_name", F.lit(name))))
-        if imps is not None:
-            imp_rows += [(name, f, float(v)) for f, v in imps]
+
+    def regressor_metric(pred: DataFrame, rows: DataFrame, name: str) -> float:
+        truth = rows.select("source_row_id", F.col("log_amount").alias("label"))
+        return metrics.regression_metrics(pred.join(truth, "source_row_id").withColumn("model_name", F.lit(name))).first()["r2"]
+
+    reg_cv, forecasts, more = _fit_all(registry, "regression", _regressor, _folds(rtrain, folds), (rtrain, rtest), rlabels, regressor_metric)
+    imp_rows += more
     holdout_forecasts = reduce(DataFrame.unionByName, forecasts)
     rcv = spark.createDataFrame(reg_cv, "model_name string, task_type string, folds int, cv_metric double")
     regression = metrics.regression_metrics(holdout_forecasts).join(
