@@ -1,11 +1,20 @@
 """Find licence notices by their likeness to templates.
 
-Each line of a text, and the text as a whole, is a passage. Passages and
-templates are normalised (lower case, runs of letters and digits) and compared
-by the Dice coefficient of their sets of word pairs. Two sets can only be alike
-if their sizes are, so a passage meets only templates whose size lets the
-coefficient reach the threshold. The best template wins, ties go to the one
-first in code-point order.
+Each line of a text, each run of consecutive lines, and the text as a whole is a
+passage; so a notice is found on one line or wrapped over several, also between
+other paragraphs. Passages and templates are normalised (lower case, runs of
+letters and digits) and compared by the Dice coefficient of their sets of word
+pairs. The best template wins, ties go to the one first in code-point order.
+
+Lines and whole texts are each reported by themselves. Of the runs from a line
+the best counts, and of runs that overlap the best is reported, unless a line in
+it or the whole text is at least as alike. Ties go to the shorter run, then to
+the earlier one.
+
+A passage can only be alike if its document has two thirds of a template's pairs
+(at the usual threshold), so most documents are read once and left. Runs end
+where they have twice as many pairs, repeated ones included, as a set alike to
+the template can have.
 
 Defined cases: null texts, empty ones and passages of a single word match
 nothing. Repeated rows are found as often as they are there. An empty table
@@ -93,52 +102,136 @@ def template_pairs(text: str) -> list[str]:
     return sorted({f"{a} {b}" for a, b in zip(found, found[1:], strict=False)})
 
 
+def _words(text: Column) -> Column:
+    """The normalised words; one empty word if there are none."""
+    return F.split(F.trim(F.regexp_replace(F.lower(text), r"[^\p{L}\p{N}]+", " ")), " ")
+
+
 def word_pairs(passage_words: Column) -> Column:
     """The distinct pairs of consecutive words."""
 
     def pairs(found: Column) -> Column:
-        starts = F.sequence(F.lit(1), F.size(found) - 1)
-        return F.transform(starts, lambda i: F.concat_ws(" ", F.element_at(found, i), F.element_at(found, i + 1)))
+        return F.zip_with(F.slice(found, 1, F.size(found) - 1), F.slice(found, 2, F.size(found)), lambda a, b: F.concat_ws(" ", a, b))
 
     return F.array_distinct(with_value(passage_words, pairs))
 
 
-def passages(docs: DataFrame) -> DataFrame:
-    """Each line (from 0) of each text, and texts of more than one line as a whole (line null): doc_id, line, words."""
-    lines = F.transform(F.split("text", "\n"), lambda x, i: F.struct(i.alias("line"), x.alias("passage")))
-    whole = F.array(F.struct(F.lit(None).cast("int").alias("line"), F.col("text").alias("passage")))
-    every = F.when(F.contains("text", F.lit("\n")), F.concat(lines, whole)).otherwise(lines)
-    spaced = F.trim(F.regexp_replace(F.lower("p.passage"), r"[^\p{L}\p{N}]+", " "))
-    return docs.select("doc_id", F.explode(every).alias("p")).select("doc_id", "p.line", F.split(spaced, " ").alias("words"))
+def placed_pairs(text: Column) -> Column:
+    """All pairs of consecutive words in order, with the lines (from 0) of their two words: first, last, pair."""
+    lines = F.transform(F.split(text, "\n"), lambda x, i: F.transform(_words(x), lambda w: F.struct(i.alias("line"), w.alias("word"))))
 
+    def pairs(found: Column) -> Column:
+        return F.zip_with(
+            F.slice(found, 1, F.greatest(F.size(found) - 1, F.lit(0))),
+            F.slice(found, 2, F.greatest(F.size(found) - 1, F.lit(0))),
+            lambda a, b: F.struct(a["line"].alias("first"), b["line"].alias("last"), F.concat_ws(" ", a["word"], b["word"]).alias("pair")),
+        )
 
-def license_notices(docs: DataFrame, templates: Mapping[str, Sequence[str]] = TEMPLATES, least: float = LEAST_DICE) -> DataFrame:
-    """Passages of the documents (doc_id, text) that are like a template: doc_id, line, license, dice."""
-    fitting: dict[int, list[tuple[str, list[str]]]] = {}
-    for name, texts in templates.items():
-        for pairs in map(template_pairs, texts):
-            for size in _sizes(len(pairs), least):
-                fitting.setdefault(size, []).append((name, pairs))
-    # The templates come with the code, so this table is small whatever the documents are.
-    candidates = docs.sparkSession.createDataFrame(sorted(fitting.items()), "n_pairs int, templates array<struct<license string, pairs array<string>>>")
-
-    def best(pairs: Column) -> Column:
+    return with_value(F.filter(F.flatten(lines), lambda w: w["word"] != ""), pairs)
+
+
+def _best(pairs: Column, templates: Column) -> Column:
+    """The template most like a set of pairs: unlike (the negative Dice coefficient), license."""
+
+    def compared(found: Column) -> Column:
         def unlike(template: Column) -> Column:
-            return -2 * F.size(F.array_intersect(pairs, template)) / (F.size(pairs) + F.size(template))
+            return -2 * F.size(F.array_intersect(found, template)) / (F.size(found) + F.size(template))
+
+        return F.array_min(F.transform(templates, lambda t: F.struct(unlike(t["pairs"]).alias("unlike"), t["license"].alias("license"))))
+
+    return with_value(pairs, compared)
+
+
+def _passage(first: Column, last: Column, best: Column) -> Column:
+    return F.struct(best["unlike"].alias("unlike"), (last - first).alias("more"), first.alias("first"), last.alias("last"), best["license"].alias("license"))
+
+
+def _runs(placed: Column, templates: Column, least: float) -> Column:
+    """For each line, the run of lines from it that is most like a template, if it is longer than the line."""
+    longest = 2 * F.array_max(templates["most"])
+
+    def from_line(window: Column) -> Column:
+        first = window[0]["first"]
+        # The last line may go on after a full window.
+        ends = with_value(F.array_distinct(window["last"]), lambda e: F.when(F.size(window) > longest, F.slice(e, 1, F.size(e) - 1)).otherwise(e))
+
+        def run(last: Column) -> Column:
+            pairs = F.array_distinct(F.filter(window, lambda p: p["last"] <= last)["pair"])
+            return with_value(_best(pairs, templates), lambda b: _passage(first, last, b))
+
+        near = F.exists(templates, lambda t: F.size(F.array_intersect(t["pairs"], window["pair"])) >= t["needed"])
+        return F.when(near, F.array_min(F.transform(ends, run)))
 
-        return F.array_min(F.transform("templates", lambda t: F.struct(unlike(t["pairs"]).alias("unlike"), t["license"].alias("license"))))
+    starts = F.filter(F.sequence(F.lit(1), F.size(placed)), lambda k: (k == 1) | (F.get(placed, k - 1)["first"] != F.get(placed, k - 2)["first"]))
+    found = F.transform(starts, lambda k: with_value(F.slice(placed, k, longest + 1), from_line))
+    return F.when(F.size(placed) > 0, F.filter(found, lambda r: (r["more"] > 0) & (r["unlike"] <= -least))).otherwise(F.filter(found, lambda r: F.lit(False)))
 
+
+def _apart(runs: Column, others: Column) -> Column:
+    """The best of runs that overlap, without those that overlap a passage of ``others`` at least as alike."""
+
+    def meets(a: Column, b: Column) -> Column:
+        return (a["first"] <= b["last"]) & (b["first"] <= a["last"])
+
+    better = F.filter(runs, lambda r: ~F.exists(others, lambda o: meets(o, r) & (o["unlike"] <= r["unlike"])))
+    none = F.filter(runs, lambda r: F.lit(False))
+    return F.aggregate(F.array_sort(better), none, lambda taken, r: F.when(F.exists(taken, lambda t: meets(t, r)), taken).otherwise(F.concat(taken, F.array(r))))
+
+
+def _notices(text: Column, templates: Column, least: float) -> Column:
+    """All passages of a text that are like one of the templates: line, last_line, license, dice."""
+
+    def alike(passages: Column) -> Column:
+        return F.filter(passages, lambda p: p["unlike"] <= -least)
+
+    def reported(passages: Column, whole: bool = False) -> Column:
+        def row(p: Column) -> Column:
+            line, last = (F.lit(None).cast("int") if whole else p[c] for c in ("first", "last"))
+            return F.struct(line.alias("line"), last.alias("last_line"), p["license"].alias("license"), (-p["unlike"]).alias("dice"))
+
+        return F.transform(passages, row)
+
+    def found(near: Column) -> Column:
+        lines = F.split(text, "\n")
+        single = alike(F.transform(lines, lambda x, i: with_value(_best(word_pairs(_words(x)), near), lambda b: _passage(i, i, b))))
+        every = alike(F.array(with_value(_best(word_pairs(_words(text)), near), lambda b: _passage(F.lit(0), F.size(lines) - 1, b))))
+
+        def joined(s: Column, w: Column) -> Column:
+            runs = with_value(with_value(placed_pairs(text), lambda p: _runs(p, near, least)), lambda r: _apart(r, F.concat(s, w)))
+            return F.concat(reported(s), reported(w, whole=True), reported(runs))
+
+        several = with_value(single, lambda s: with_value(every, lambda w: joined(s, w)))
+        return F.when(F.contains(text, F.lit("\n")), several).otherwise(reported(single))
+
+    return with_value(templates, found)
+
+
+def license_notices(docs: DataFrame, templates: Mapping[str, Sequence[str]] = TEMPLATES, least: float = LEAST_DICE) -> DataFrame:
+    """Passages of the documents (doc_id, text) that are like a template: doc_id, line, last_line, license, dice.
+
+    Both lines are null for a text of several lines as a whole.
+    """
+    sets = [(name, template_pairs(text)) for name, texts in templates.items() for text in texts]
+    # The templates come with the code, so this literal is small whatever the documents are.
+    known = F.array(*[
+        F.struct(F.lit(name).alias("license"), F.lit(pairs).alias("pairs"), F.lit(min(sizes)).alias("needed"), F.lit(max(sizes)).alias("most"))
+        for name, pairs in sets
+        for sizes in [_sizes(len(pairs), least)]
+    ])
+    every_pair = F.lit(sorted({pair for _, pairs in sets for pair in pairs}))
+
+    # A set that is alike shares at least as many pairs with the template as the smallest such set has.
+    def near(shared: Column) -> Column:
+        return F.filter(known, lambda t: F.size(F.array_intersect(t["pairs"], shared)) >= t["needed"])
+
+    fewest = min(min(_sizes(len(pairs), least)) for _, pairs in sets)
+    shared = F.array_intersect(with_value(_words(F.col("text")), word_pairs), every_pair)
+    fitting = with_value(shared, lambda s: F.when(F.size(s) >= fewest, near(s)))
     return (
-        # Distinct pairs are fewer than the words.
-        passages(docs)
-        .where(F.size("words") > min(fitting))
-        .withColumn("pairs", word_pairs(F.col("words")))
-        .withColumn("n_pairs", F.size("pairs"))
-        .where(F.col("n_pairs") <= max(fitting))
-        .join(F.broadcast(candidates), "n_pairs")
-        .withColumn("best", best(F.col("pairs")))
-        .select("doc_id", "line", "best.license", (-F.col("best.unlike")).alias("dice"))
-        .where(F.col("dice") >= least)
+        docs.select("doc_id", "text", fitting.alias("near"))
+        .where(F.size("near") > 0)
+        .select("doc_id", F.explode(_notices(F.col("text"), F.col("near"), least)).alias("n"))
+        .select("doc_id", "n.*")
     )
 
 

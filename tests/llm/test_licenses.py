@@ -1,4 +1,5 @@
 import re
+import textwrap
 
 from cardlens.llm.licenses import TEMPLATES, license_notices
 
@@ -38,3 +39,17 @@ def test_repeated_rows_and_empty_table(spark):
     docs = spark.createDataFrame([(1, "Released under the MIT License.")] * 2, "doc_id long, text string")
     assert license_notices(docs).count() == 2
     assert license_notices(docs.where("false")).count() == 0
+
+
+def test_notice_wrapped_between_other_paragraphs(spark):
+    # Made-up source files around real notices.
+    mit, bsd = TEMPLATES["MIT"][-1], TEMPLATES["BSD-3-Clause"][-1]
+    wrapped = [" * " + x for x in textwrap.wrap(mit, 70)]
+    other = ["Some words of this file that no licence has.", "", "They tell what its functions are for."] * 20
+    texts = ["\n".join([*other, *wrapped, "", *other, *textwrap.wrap(bsd, 40), *other]), "\n".join(other)]
+    found = license_notices(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).collect()
+    second = 2 * len(other) + len(wrapped) + 1
+    assert sorted((r.doc_id, r.line, r.last_line, r.license, r.dice) for r in found) == [
+        (0, len(other), len(other) + len(wrapped) - 1, "MIT", 1.0),
+        (0, second, second + len(textwrap.wrap(bsd, 40)) - 1, "BSD-3-Clause", 1.0),
+    ]
