@@ -1,15 +1,15 @@
 """Remove passages that repeat across documents, found as windows of three lines.
 
-Every three consecutive lines with words form a window. Of all places that
+Every three consecutive lines with words form a window, and so do one or two
+lines of over ``LONG_WORDS`` words together. Of all places that
 hold equal windows the first one, by doc_id and line, stays. The others mark
 their lines, marked runs that overlap or touch are merged, and each document
 keeps what lies between them. A passage of any length thus goes whole, while
-single lines that many texts share stay.
+short single lines that many texts share stay.
 
 Defined cases: lines are compared without the white space around them, and
 lines without a word are skipped (one inside a removed window goes with it).
-Null and empty texts, and texts with fewer than three lines with words, stay as
-they are. Rows equal in doc_id and text are one place and stay alike. An empty
+Null and empty texts, and texts without a window, stay as they are. Rows equal in doc_id and text are one place and stay alike. An empty
 table gives an empty result. Other columns of the documents may have any name;
 they come out inside ``document``.
 """
@@ -20,28 +20,36 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cardlens.llm.scratch import stored
-from cardlens.llm.words import WHITE_SPACE, with_value
+from cardlens.llm.words import GAP, WHITE_SPACE, with_value
 
 WINDOW_LINES = 3
+#: Fewer lines are a window too if they have more words than this.
+LONG_WORDS = 50
 
 
-def line_windows(docs: DataFrame, lines: int = WINDOW_LINES) -> DataFrame:
+def line_windows(docs: DataFrame, lines: int = WINDOW_LINES, long_words: int = LONG_WORDS) -> DataFrame:
     """All windows of consecutive lines with words: doc_id, tie, first_line, last_line, window (a hash)."""
 
-    def windows(found: Column) -> Column:
-        starts = F.sequence(F.lit(1), F.size(found) - (lines - 1))
-        return F.transform(
+    def windows(found: Column, n: int) -> Column:
+        starts = F.sequence(F.lit(1), F.size(found) - (n - 1))
+        if n < lines:
+            starts = F.filter(starts, lambda i: sum((F.element_at(found, i + k)["words"] for k in range(n)), F.lit(0)) > long_words)
+        made = F.transform(
             starts,
             lambda i: F.struct(
                 F.element_at(found, i)["line"].alias("first_line"),
-                F.element_at(found, i + (lines - 1))["line"].alias("last_line"),
-                F.xxhash64(*[F.element_at(found, i + k)["code"] for k in range(lines)]).alias("window"),
+                F.element_at(found, i + (n - 1))["line"].alias("last_line"),
+                F.xxhash64(*[F.element_at(found, i + k)["code"] for k in range(n)]).alias("window"),
             ),
         )
+        return F.when(F.size(found) >= n, made)
 
     split = F.transform(F.split("text", "\n"), lambda x, i: F.struct(i.alias("line"), F.btrim(x, F.lit(WHITE_SPACE)).alias("x")))
-    coded = F.transform(F.filter(split, lambda s: s["x"] != ""), lambda s: F.struct(s["line"], F.xxhash64(s["x"]).alias("code")))
-    found = with_value(coded, lambda c: F.when(F.size(c) >= lines, windows(c)))
+    coded = F.transform(
+        F.filter(split, lambda s: s["x"] != ""),
+        lambda s: F.struct(s["line"], F.xxhash64(s["x"]).alias("code"), F.size(F.split(s["x"], GAP)).alias("words")),
+    )
+    found = with_value(coded, lambda c: F.flatten(F.array_compact(F.array(*[windows(c, n) for n in range(1, lines + 1)]))))
     return docs.select("doc_id", F.xxhash64("text").alias("tie"), F.explode(found).alias("w")).select("doc_id", "tie", "w.*")
 
 

@@ -49,3 +49,11 @@ def test_repeated_rows_stay_alike_and_empty_table(spark):
     docs = spark.createDataFrame([(1, "a\nb\nc"), (1, "a\nb\nc"), (2, "a\nb\nc\nd")], "doc_id long, text string")
     assert sorted((r.document.doc_id, r.text) for r in without_repeats(docs).collect()) == [(1, "a\nb\nc"), (1, "a\nb\nc"), (2, "d")]
     assert documents_without_repeats(docs.where("false")).count() == 0
+
+
+def test_long_passages_on_one_or_two_lines_stay_once(spark):
+    # Made-up passages of 51, 2 x 26 and 50 words.
+    one, half, other, short = (" ".join(f"{name}{i}" for i in range(n)) for name, n in (("a", 51), ("b", 26), ("c", 26), ("d", 50)))
+    rows = [(1, one), (2, f"{half}\n\n{other}"), (3, short), (4, one), (5, f"own\n {one}\nown too"), (6, f"{half}\n{other}\nown end"), (7, f"{short}\nown"), (8, half)]
+    found = {r.document.doc_id: r.text for r in without_repeats(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    assert found == dict(rows) | {4: "", 5: "own\nown too", 6: "own end"}
