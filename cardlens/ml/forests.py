@@ -1,9 +1,4 @@
-"""Random forests on MLlib, with per-split gains read from the fitted trees.
-
-MLlib grows each bootstrapped tree with ``featureSubsetStrategy`` set to the
-number of features searched per split. The fitted trees are read into the same
-node tables as those of ``trees``, which score rows and give importances.
-"""
+"""Random forests of the trees in ``trees``: bootstrap draws, and features drawn per split."""
 
 from __future__ import annotations
 
@@ -11,74 +6,21 @@ import math
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
 
-from cardlens.ml.trees import Node, Tree
+from cardlens.ml.trees import Tree, TreeFit, grow_trees
 
-def _assemble(df: DataFrame, features: Sequence[str]) -> DataFrame:
-    from pyspark.ml.feature import VectorAssembler
 
-    return VectorAssembler(inputCols=list(features), outputCol="_x").transform(df)
+def forest_fits(features: Sequence[str], trees: int, max_depth: int, min_rows: int, seed: int = 42, before: int | None = None) -> list[TreeFit]:
+    """The fits of one forest; each split searches floor(sqrt(number of features)) features."""
+    tried = max(1, math.isqrt(len(features)))
+    return [TreeFit(max_depth, min_rows, before, draw=1000 * seed + i, tried=tried) for i in range(trees)]
 
 
-def fit_forest_trees(
+def fit_forest(
     rows: DataFrame, features: Sequence[str], label: str, kind: str, trees: int, max_depth: int, min_samples_split: int, seed: int = 42
 ) -> list[Tree]:
-    """A random forest as node tables."""
-    model = fit_forest(rows, features, label, kind, trees, max_depth, seed)
-    return grown_trees(model, features, kind, min_samples_split)
-
-
-def fit_forest(
-    rows: DataFrame,
-    features: Sequence[str],
-    label: str,
-    kind: str,
-    trees: int,
-    max_depth: int,
-    seed: int = 42,
-):
-    """MLlib's forest, with nodes split whatever their size."""
-    from pyspark.ml.classification import RandomForestClassifier
-    from pyspark.ml.regression import RandomForestRegressor
-
-    subset = str(max(1, int(math.floor(math.sqrt(len(features))))))
-    common = dict(
-        featuresCol="_x", labelCol="_y", numTrees=trees, maxDepth=max_depth,
-        minInstancesPerNode=1, featureSubsetStrategy=subset,
-        seed=seed, bootstrap=True, subsamplingRate=1.0, maxBins=32,
-    )
-    data = _assemble(rows, features)
-    if kind == "classification":
-        data = data.withColumn("_y", (F.col(label) == 1).cast("double"))
-        return RandomForestClassifier(impurity="gini", **common).fit(data)
-    data = data.withColumn("_y", F.col(label).cast("double"))
-    return RandomForestRegressor(impurity="variance", **common).fit(data)
-
-
-def grown_trees(model, features: Sequence[str], kind: str, min_samples_split: int) -> list[Tree]:
-    """The forest's trees, cut back to the minimum split size.
-
-    MLlib bounds the size of children but not of the node that is split. Trees
-    grow from the root down, so what it grew below a small node can be dropped.
-    """
-    trees = []
-    for grown in model.trees:
-        tree, waiting = Tree(), [(0, 0, grown._java_obj.rootNode())]
-        while waiting:
-            number, depth, node = waiting.pop()
-            stats = list(node.impurityStats().stats())
-            # Counts per class, of which there may be only one, or count, sum and sum of squares.
-            rows = sum(stats) if kind == "classification" else stats[0]
-            positives = (stats[1] if len(stats) > 1 else 0.0) if kind == "classification" else stats[1]
-            tree.nodes[number] = own = Node(number, depth, int(rows), positives / rows if rows else 0.0)
-            if node.getClass().getSimpleName() == "InternalNode" and rows >= min_samples_split:
-                own.feature, own.threshold = features[node.split().featureIndex()], float(node.split().threshold())
-                # Gini gains count alike for nodes of any size, reductions in squared error add up over rows.
-                own.gain = float(node.gain()) * (1.0 if kind == "classification" else rows)
-                waiting += [(2 * number + 1, depth + 1, node.leftChild()), (2 * number + 2, depth + 1, node.rightChild())]
-        trees.append(tree)
-    return trees
+    """One forest over all rows."""
+    return grow_trees(rows, features, label, forest_fits(features, trees, max_depth, min_samples_split, seed), kind)
 
 
 def forest_score(trees: Sequence[Tree]) -> Column:

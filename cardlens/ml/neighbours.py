@@ -1,11 +1,10 @@
 """Exact k-nearest-neighbour search and group-to-group average distances.
 
-Training rows are cut into blocks of at most ``train_block`` rows and query
-rows into ``query_blocks`` blocks; every (query block, train block) pair
-meets in one ``cogroup`` task, which computes exact distances with NumPy and
-keeps each query's k best. A final window per query merges the k best of
-each train block, so only k rows per query and block are shuffled and no
-pair table is ever materialised.
+Training and query rows are dealt into blocks of about ``train_block`` and
+``query_block`` rows, so no group grows with the table; every pair of blocks
+meets in one ``cogroup`` task, which keeps each query's k best. A final window
+per query merges the k best of each train block, so only k rows per query and
+block are shuffled and no pair table is ever materialised.
 """
 
 from __future__ import annotations
@@ -17,7 +16,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from cardlens.operators.sequence import with_positions
+QUERIES_AT_A_TIME = 128
 
 
 def knn_neighbours(
@@ -26,58 +25,57 @@ def knn_neighbours(
     features: Sequence[str],
     k: int = 7,
     id_col: str = "source_row_id",
-    train_block: int = 50_000,
-    query_blocks: int | None = None,
+    train_block: int = 20_000,
+    query_block: int = 20_000,
 ) -> DataFrame:
-    """query_id, neighbour_id, distance, rank (1..k); ties go to the smaller training id."""
+    """query_id, neighbour_id, distance, rank (1..k); ties go to the smaller training id.
+
+    Where the queries have a column ``before``, each looks only among training
+    rows whose ``place`` is below it.
+    """
     features = list(features)
-    spark = train.sparkSession
-    n_train = train.count()
-    t_blocks = max(1, -(-n_train // train_block))
-    q_blocks = query_blocks or max(1, int(spark.conf.get("spark.sql.shuffle.partitions")))
-    # Fresh column ids on both sides: queries and training rows may share lineage.
-    t = with_positions(train.select(F.col(id_col).alias("_id"), *[F.col(f).alias(f) for f in features]), ["_id"], "_p").withColumn(
-        "_tb", F.pmod(F.col("_p"), F.lit(t_blocks)).cast("int")
-    )
-    t = t.withColumn("_qb", F.explode(F.sequence(F.lit(0), F.lit(q_blocks - 1)))).drop("_p")
-    q = queries.select(F.col(id_col).alias("_id"), *[F.col(f).alias(f) for f in features]).withColumn("_qb", F.pmod(F.xxhash64("_id"), F.lit(q_blocks)).cast("int"))
-    q = q.withColumn("_tb", F.explode(F.sequence(F.lit(0), F.lit(t_blocks - 1))))
-
-    def _top_k(q: pd.DataFrame, t: pd.DataFrame, features: list[str], k: int, chunk: int = 16) -> pd.DataFrame:
-        if q.empty or t.empty:
-            return pd.DataFrame({"query_id": [], "neighbour_id": [], "distance": []})
-        tx = t[features].to_numpy(dtype=float)
-        tid = t["_id"].to_numpy()
-        order = np.argsort(tid, kind="stable")
-        tx, tid = tx[order], tid[order]
-        qx = q[features].to_numpy(dtype=float)
-        qid = q["_id"].to_numpy()
-        out_q, out_n, out_d = [], [], []
-        kk = min(k, len(tid))
-        for s in range(0, len(qid), chunk):
-            diff = qx[s : s + chunk, None, :] - tx[None, :, :]
-            dist = np.sqrt(np.einsum("qtd,qtd->qt", diff, diff))
-            for r in range(dist.shape[0]):
-                row = dist[r]
-                if kk < len(row):
-                    kth = np.partition(row, kk - 1)[kk - 1]
-                    cand = np.nonzero(row <= kth)[0]
-                else:
-                    cand = np.arange(len(row))
-                pick = cand[np.lexsort((tid[cand], row[cand]))][:kk]
-                out_q.append(np.full(len(pick), qid[s + r]))
-                out_n.append(tid[pick])
-                out_d.append(row[pick])
-        return pd.DataFrame({"query_id": np.concatenate(out_q), "neighbour_id": np.concatenate(out_n), "distance": np.concatenate(out_d)})
-
-    def merge(qpdf: pd.DataFrame, tpdf: pd.DataFrame) -> pd.DataFrame:
-        return _top_k(qpdf, tpdf, features, k)
-
-    partial = q.groupBy("_qb", "_tb").cogroup(t.groupBy("_qb", "_tb")).applyInPandas(
-        merge, "query_id long, neighbour_id long, distance double"
-    )
+    limited = "before" in queries.columns
+
+    def columns(df: DataFrame, limit: str) -> list:
+        # Fresh column ids on both sides: queries and training rows may share lineage.
+        bound = F.col(limit).cast("long") if limited else F.lit(0).cast("long")
+        return [F.col(id_col).alias("_id"), bound.alias("_limit"), *[F.col(f).cast("double").alias(f) for f in features]]
+
+    t_blocks, q_blocks = max(1, -(-train.count() // train_block)), max(1, -(-queries.count() // query_block))
+
+    def dealt(rows: DataFrame, own: str, blocks: int, other: str, others: int) -> DataFrame:
+        return rows.withColumn(own, F.pmod(F.xxhash64("_id"), F.lit(blocks)).cast("int")).withColumn(
+            other, F.explode(F.sequence(F.lit(0), F.lit(others - 1)))
+        )
+
+    q = dealt(queries.select(*columns(queries, "before")), "_qb", q_blocks, "_tb", t_blocks)
+    t = dealt(train.select(*columns(train, "place")), "_tb", t_blocks, "_qb", q_blocks)
+
+    def nearest(q: pd.DataFrame, t: pd.DataFrame) -> pd.DataFrame:
+        tx, tid, place = t[features].to_numpy(), t["_id"].to_numpy(), t["_limit"].to_numpy()
+        qx, qid, before = q[features].to_numpy(), q["_id"].to_numpy(), q["_limit"].to_numpy()
+        norms = np.einsum("td,td->t", tx, tx)
+        found = []
+        for s in range(0, len(qid) if len(tid) else 0, QUERIES_AT_A_TIME):
+            part = qx[s : s + QUERIES_AT_A_TIME]
+            size = np.einsum("qd,qd->q", part, part)[:, None]
+            # The matrix product ranks all rows; those it cannot tell apart from the k-th are measured exactly.
+            rough = size + norms - 2.0 * part @ tx.T
+            if limited:
+                rough[place >= before[s : s + QUERIES_AT_A_TIME, None]] = np.inf
+            reach = np.partition(rough, k - 1, axis=1)[:, k - 1 : k] if k < len(tid) else np.full((len(part), 1), np.inf)
+            row, col = np.nonzero((rough <= reach + 1e-9 * (1.0 + size + norms.max())) & np.isfinite(rough))
+            gap = part[row] - tx[col]
+            distance = np.sqrt(np.einsum("pd,pd->p", gap, gap))
+            order = np.lexsort((tid[col], distance, row))
+            row, col, distance = row[order], col[order], distance[order]
+            kept = np.arange(len(row)) - np.searchsorted(row, row) < k
+            found.append(pd.DataFrame({"query_id": qid[s + row[kept]], "neighbour_id": tid[col[kept]], "distance": distance[kept]}))
+        return pd.concat(found) if found else pd.DataFrame({"query_id": [], "neighbour_id": [], "distance": []})
+
+    partial = q.groupBy("_qb", "_tb").cogroup(t.groupBy("_qb", "_tb")).applyInPandas(nearest, "query_id long, neighbour_id long, distance double")
     w = Window.partitionBy("query_id").orderBy("distance", "neighbour_id")
-    return partial.withColumn("rank", F.row_number().over(w)).where(F.col("rank") <= k).withColumn("rank", F.col("rank").cast("int"))
+    return partial.withColumn("rank", F.row_number().over(w).cast("int")).where(F.col("rank") <= k)
 
 
 def average_linkage(points: DataFrame, group: str, features: Sequence[str], chunk: int = 2048) -> DataFrame:

@@ -135,17 +135,17 @@ def sequence_features(
             F.coalesce(F.greatest(F.col("time_seconds") - F.col("_prev_time"), F.lit(0.0)), F.lit(0.0)),
         )
     )
-    return out.drop("_cnt", "_mean", "_std", "_prev_amount", "_prev_time", "_backfill", "_head_mean", "_head_cnt", BLOCK, COPY, "_pos")
+    return out.drop("_cnt", "_mean", "_std", "_prev_amount", "_prev_time", "_backfill", "_head_mean", "_head_cnt", BLOCK, COPY).withColumnRenamed("_pos", "position")
 
 
 def engineer_features(cleaned: DataFrame, stats: AmountStats | None = None, block_size: int = DEFAULT_BLOCK) -> DataFrame:
-    """Feature layer (47 columns) from the cleaned layer; statistics span the whole table."""
+    """Feature layer (47 columns) and each row's ``position`` in time order; statistics span the whole table."""
     stats = stats or amount_statistics(cleaned)
     base = cleaned.select("source_row_id", "time_seconds", "amount", "class", *COMPONENTS)
     feats = component_summary(hour_features(amount_features(base, stats)))
     feats = hour_mean_ratio(feats)
     feats = sequence_features(feats, block_size=block_size)
-    return feats.select(*FEATURE_LAYER)
+    return feats.select(*FEATURE_LAYER, "position")
 
 
 def card_sequence_features(

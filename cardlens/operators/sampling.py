@@ -27,20 +27,25 @@ def seeded_uniform(seed: int, *cols: str):
     return h.bitwiseAND(F.lit((1 << 53) - 1)).cast("double") / F.lit(_UNIT)
 
 
-def chronological_holdout(features: DataFrame, test_size: float = 0.2) -> DataFrame:
-    """source_row_id, position, split: the earliest ``cut`` positions train, the rest test.
+def in_time_order(features: DataFrame) -> DataFrame:
+    """Rows with their ``position`` in time order, taken from the table where it is stored."""
+    return features if "position" in features.columns else with_positions(features, TIME_ORDER, "position")
 
-    cut = max(1, min(floor(n * (1 - test_size)), n - 1)).
-    """
-    n = features.count()
-    cut = max(1, min(int(math.floor(n * (1.0 - test_size))), n - 1))
-    positioned = with_positions(features, TIME_ORDER, "position")
-    return positioned.withColumn("split", F.when(F.col("position") < cut, "train").otherwise("test"))
+
+def holdout_start(rows: int, test_size: float = 0.2) -> int:
+    """Rows before the holdout: max(1, min(floor(n * (1 - test_size)), n - 1))."""
+    return max(1, min(int(math.floor(rows * (1.0 - test_size))), rows - 1))
+
+
+def chronological_holdout(features: DataFrame, test_size: float = 0.2) -> DataFrame:
+    """Rows with position and split: those before ``holdout_start`` train, the rest test."""
+    cut = holdout_start(features.count(), test_size)
+    return in_time_order(features).withColumn("split", F.when(F.col("position") < cut, "train").otherwise("test"))
 
 
 def earliest_rows(features: DataFrame, n: int | None = 40_000) -> DataFrame:
     """The first ``n`` rows in time order (all rows when ``n`` is None), with position."""
-    positioned = with_positions(features, TIME_ORDER, "position")
+    positioned = in_time_order(features)
     return positioned if n is None else positioned.where(F.col("position") < n)
 
 

@@ -290,7 +290,7 @@ def feature_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def earliest_rows(spark: SparkSession, data_dir: str, n: int | None = 40_000) -> DataFrame:
-    return sampling.earliest_rows(_layers(spark, data_dir).features, n).select("source_row_id", "position")
+    return sampling.earliest_rows(_layers(spark, data_dir).placed_features, n).select("source_row_id", "position")
 
 
 EARLIEST_ROWS_SQL = with_layers(
@@ -300,7 +300,7 @@ EARLIEST_ROWS_SQL = with_layers(
 
 
 def chronological_holdout(spark: SparkSession, data_dir: str) -> DataFrame:
-    return sampling.chronological_holdout(_layers(spark, data_dir).features).select("source_row_id", "position", "split")
+    return sampling.chronological_holdout(_layers(spark, data_dir).placed_features).select("source_row_id", "position", "split")
 
 
 CHRONOLOGICAL_HOLDOUT_SQL = with_layers(

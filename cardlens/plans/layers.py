@@ -8,36 +8,17 @@ below it.
 
 from __future__ import annotations
 
-import uuid
 from functools import cached_property
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 
 from cardlens.operators import cleaning, features
-from cardlens.session import checkpoint_dir
+from cardlens.session import checkpoint_dir, materialise
 from cardlens.sources import feed as feed_source
 
 _MEMO: dict[tuple[int, str], "DataLayers"] = {}
 
 
-def materialise(df: DataFrame) -> DataFrame:
-    """Compute ``df`` once and cut its lineage.
-
-    With a cluster checkpoint folder the rows are written there as Parquet
-    and read back (one job, and later reads prune columns); without one they
-    are cached in memory and on local disk.
-    """
-    folder = checkpoint_dir(df.sparkSession)
-    if folder is not None:
-        target = f"{folder.rstrip('/')}/cardlens-{uuid.uuid4().hex}"
-        df.write.parquet(target)
-        return df.sparkSession.read.parquet(target)
-    df = df.persist(StorageLevel.MEMORY_AND_DISK)
-    df.count()
-    return df
-
-
 def positioned(df: DataFrame) -> DataFrame:
     """A layer whose last shuffle is a position pass, which already wrote its rows
     to the checkpoint folder: what remains is a scan, a broadcast join and
@@ -84,5 +65,10 @@ class DataLayers:
         return features.amount_statistics(self.cleaned)
 
     @cached_property
-    def features(self) -> DataFrame:
+    def placed_features(self) -> DataFrame:
+        """The feature layer with each row's ``position`` in time order."""
         return materialise(features.engineer_features(self.cleaned, self.amount_stats))
+
+    @cached_property
+    def features(self) -> DataFrame:
+        return self.placed_features.drop("position")

@@ -6,6 +6,7 @@ model sees the same undersampled, standardised rows.
 
 from __future__ import annotations
 
+import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -45,42 +46,35 @@ def standard_scaler(spark: SparkSession, data_dir: str) -> DataFrame:
     return train.unionByName(test)
 
 
-def _feature_long(spark, data_dir, features):
-    feats = DataLayers.for_folder(spark, data_dir).features
-    return splits.long_values(feats, features, keep=["class", "log_amount"])
-
-
 def quantile_cut_points(spark: SparkSession, data_dir: str, m: int = 10) -> DataFrame:
-    long_df = _feature_long(spark, data_dir, CLASSIFICATION_FEATURES)
-    return splits.cut_points(long_df, (), m).select("feature", "threshold")
+    feats = DataLayers.for_folder(spark, data_dir).features
+    cuts = splits.table_search(feats, CLASSIFICATION_FEATURES, "class", "classification", m).cuts
+    rows = [(CLASSIFICATION_FEATURES[f], float(t)) for f, thresholds in cuts.items() for t in thresholds]
+    return spark.createDataFrame(rows, "feature string, threshold double")
 
 
-def _one_split(spark: SparkSession, best: dict | None) -> DataFrame:
-    rows = [] if best is None else [(best["feature"], float(best["threshold"]), float(best["gain"]))]
+def _one_split(spark: SparkSession, data_dir: str, features: list[str], label: str, kind: str) -> DataFrame:
+    feats = DataLayers.for_folder(spark, data_dir).features
+    best = splits.table_search(feats, features, label, kind).best(splits.GAINS[kind][1])
+    rows = [] if best is None else [(features[best.feature], best.threshold, best.gain)]
     return spark.createDataFrame(rows, "feature string, threshold double, gain double")
 
 
 def gini_best_split(spark: SparkSession, data_dir: str) -> DataFrame:
-    long_df = _feature_long(spark, data_dir, CLASSIFICATION_FEATURES)
-    cuts = splits.cut_points(long_df, (), 10)
-    best = splits.best_split(splits.gini_gains(long_df, cuts, (), label="class"), 12).get(())
-    return _one_split(spark, best)
+    return _one_split(spark, data_dir, CLASSIFICATION_FEATURES, "class", "classification")
 
 
 def variance_best_split(spark: SparkSession, data_dir: str) -> DataFrame:
-    long_df = _feature_long(spark, data_dir, REGRESSION_FEATURES)
-    cuts = splits.cut_points(long_df, (), 10)
-    best = splits.best_split(splits.variance_gains(long_df, cuts, (), label="log_amount"), 9).get(())
-    return _one_split(spark, best)
+    return _one_split(spark, data_dir, REGRESSION_FEATURES, "log_amount", "regression")
 
 
 def weighted_stump_search(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The threshold rule of least error when all rows weigh the same."""
     feats = DataLayers.for_folder(spark, data_dir).features
-    n = feats.count()
-    long_df = splits.long_values(feats.withColumn("weight", F.lit(1.0 / n)), CLASSIFICATION_FEATURES, keep=["class", "weight"])
-    cuts = splits.cut_points(long_df, (), 8)
-    best = splits.best_stump(splits.stump_errors(long_df, cuts, label="class", weight="weight"))
-    rows = [] if best is None else [(best["feature"], float(best["threshold"]), int(best["polarity"]), float(best["error"]))]
+    cuts = splits.table_search(feats, CLASSIFICATION_FEATURES, "class", "classification", 8).cuts
+    labelled = feats.withColumn("y", F.col("class")).withColumn("place", F.lit(0))
+    best = splits.best_rules(labelled, CLASSIFICATION_FEATURES, {0: cuts}, lambda fit, x, y, place: np.ones(len(y))).get(0)
+    rows = [] if best is None else [(CLASSIFICATION_FEATURES[best.feature], best.threshold, best.polarity, best.error)]
     return spark.createDataFrame(rows, "feature string, threshold double, polarity int, error double")
 
 
@@ -150,7 +144,7 @@ def nearest_centroid(spark: SparkSession, data_dir: str, centroids: list[list[fl
     from cardlens.ml.neighbours import nearest_centroid as assign
     from cardlens.schema import CLUSTERING_FEATURES
 
-    feats = DataLayers.for_folder(spark, data_dir).features
+    feats = DataLayers.for_folder(spark, data_dir).placed_features
     if centroids is None:
         head = sampling.earliest_rows(feats, 3).orderBy("position").select(*CLUSTERING_FEATURES).collect()
         centroids = [[float(r[c]) for c in CLUSTERING_FEATURES] for r in head]
@@ -182,20 +176,20 @@ def linear_svm_fit(spark: SparkSession, data_dir: str, l2: float = 0.01, weight:
 
 
 def random_forest_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
-    from cardlens.ml.forests import fit_forest_trees, forest_score
+    from cardlens.ml.forests import fit_forest, forest_score
 
     data = _data(spark, data_dir)
-    grown = fit_forest_trees(data.scaled_train, CLASSIFICATION_FEATURES, "class", "classification", 15, 6, 20)
+    grown = fit_forest(data.scaled_train, CLASSIFICATION_FEATURES, "class", "classification", 15, 6, 20)
     return data.scaled_test.select("source_row_id", forest_score(grown).alias("probability")).withColumn(
         "prediction", F.when(F.col("probability") >= 0.5, 1).otherwise(0)
     )
 
 
 def random_forest_regressor(spark: SparkSession, data_dir: str) -> DataFrame:
-    from cardlens.ml.forests import fit_forest_trees, forest_score
+    from cardlens.ml.forests import fit_forest, forest_score
 
     data = _data(spark, data_dir)
-    grown = fit_forest_trees(data.regression_train, REGRESSION_FEATURES, "log_amount", "regression", 12, 5, 25)
+    grown = fit_forest(data.regression_train, REGRESSION_FEATURES, "log_amount", "regression", 12, 5, 25)
     return data.regression_test.select("source_row_id", forest_score(grown).alias("prediction"))
 
 

@@ -8,15 +8,19 @@ All take (spark, data_dir).
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+import json
+import uuid
+from dataclasses import asdict
+
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from cardlens import schema as S
 from cardlens.operators import metrics, quality
 from cardlens.operators.summaries import class_distribution
-from cardlens.plans.experiments import experiments_for_folder
+from cardlens.plans.experiments import ExperimentResults, experiments_for_folder
 from cardlens.plans.layers import DataLayers
-from cardlens.plans.training_data import ClusterSample
+from cardlens.plans.training_data import ClusterSample, TrainingSettings
 from cardlens.sources import feed as feed_source
 from cardlens.session import new_folder
 from cardlens.sources.catalog import VIEW_SQL, Store
@@ -177,11 +181,8 @@ def top_feature_importance(spark: SparkSession, data_dir: str, top: int = 15) ->
     return out
 
 
-def model_run_log(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Append one row per model of this training run; returns every logged model run."""
-    res, store = experiments_for_folder(spark, data_dir), Store(spark)
-    first = store.next_id(S.MODEL_RUNS, "model_run_id")
-    summary_path = store.path("reports", "training_summary")
+def model_metrics(res: ExperimentResults) -> DataFrame:
+    """Each model's cross-validated and holdout metrics in the columns of the model run log."""
     cls = res.classification.select(
         F.lit(S.CLASSIFICATION_EXPERIMENT).alias("experiment_name"), "model_name", F.lit("classification").alias("task_type"),
         F.col("cv_f1").alias("cv_metric"), F.col("accuracy").alias("test_metric"), F.col("precision").alias("precision_value"),
@@ -192,19 +193,41 @@ def model_run_log(spark: SparkSession, data_dir: str) -> DataFrame:
         F.col("cv_r2").alias("cv_metric"), F.col("r2").alias("test_metric"), F.col("rmse").alias("rmse_value"),
         F.col("mae").alias("mae_value"), F.col("r2").alias("r2_value"),
     )
-    registry = feed_source.read_table(spark, data_dir, "model_registry").select("model_name", "task_type", "registry_order")
-    rows = cls.unionByName(reg, allowMissingColumns=True).join(registry.drop("task_type"), "model_name", "left")
-    ordered = [r.asDict() for r in rows.orderBy(F.col("task_type"), "registry_order").collect()]
-    cols = ["experiment_name", "model_name", "task_type", "cv_metric", "test_metric", "precision_value", "recall_value",
-            "f1_value", "roc_auc_value", "rmse_value", "mae_value", "r2_value"]
-    data = [(first + i, *[r.get(c) for c in cols], summary_path) for i, r in enumerate(ordered)]
-    new = spark.createDataFrame(
-        data,
-        "model_run_id bigint, experiment_name string, model_name string, task_type string, cv_metric double, test_metric double, "
-        "precision_value double, recall_value double, f1_value double, roc_auc_value double, rmse_value double, mae_value double, "
-        "r2_value double, artifacts_path string",
-    ).withColumn("created_at", F.current_timestamp())
-    return store.append(S.MODEL_RUNS, new)
+    return cls.unionByName(reg, allowMissingColumns=True)
+
+
+def append_model_runs(spark: SparkSession, data_dir: str, res: ExperimentResults, artifacts_path: str) -> DataFrame:
+    """Log one row per model, numbered on from the earlier runs in registry order; returns the whole log."""
+    store = Store(spark)
+    first = store.next_id(S.MODEL_RUNS, "model_run_id")
+    registry = feed_source.read_table(spark, data_dir, "model_registry").select("model_name", "registry_order")
+    # One row per registered model: the window is as small as the registry.
+    number = F.row_number().over(Window.orderBy("task_type", "registry_order")) + (first - 1)
+    rows = model_metrics(res).join(registry, "model_name", "left").select(
+        number.cast("long").alias("model_run_id"), "*", F.lit(artifacts_path).alias("artifacts_path"), F.current_timestamp().alias("created_at")
+    )
+    return store.append(S.MODEL_RUNS, rows)
+
+
+def model_run_log(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Append one row per model of this training run; returns every logged model run."""
+    return append_model_runs(spark, data_dir, experiments_for_folder(spark, data_dir), Store(spark).path("reports", "training_summary"))
+
+
+def configured_training_run(spark: SparkSession, data_dir: str, settings: TrainingSettings = TrainingSettings()) -> DataFrame:
+    """Train all registered models under the caller's settings, by default on every row of the feature layer.
+
+    The results are stored with the settings that gave them, and logged as model runs.
+    """
+    res, store = experiments_for_folder(spark, data_dir, settings), Store(spark)
+    used = spark.createDataFrame([(task, *rows) for task, rows in res.used_rows.items()], "task_type string, train_rows bigint, holdout_rows bigint")
+    rows = model_metrics(res).join(F.broadcast(used), "task_type").select(
+        "model_name", "task_type", "train_rows", "holdout_rows", "cv_metric", F.col("f1_value").alias("test_f1"), F.col("r2_value").alias("test_r2")
+    )
+    name = f"configured_training/{uuid.uuid4().hex}"
+    path = store.write_report(name, rows.withColumn("settings", F.lit(json.dumps(asdict(settings)))))
+    append_model_runs(spark, data_dir, res, path)
+    return store.read_report(name).drop("settings")
 
 
 def training_summary(spark: SparkSession, data_dir: str) -> DataFrame:

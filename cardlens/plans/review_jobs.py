@@ -10,9 +10,10 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from cardlens.functions.parsing import lenient_double, nan_to_null
+from cardlens.operators import sampling
 from cardlens.operators.sequence import running_sums, with_positions
 from cardlens.plans.layer_sql import RAW_LAYER_CTE, with_layers
-from cardlens.plans.training_data import TrainingData
+from cardlens.plans.layers import DataLayers
 from cardlens.schema import CLASSIFICATION_FEATURES, COMPONENTS
 from cardlens.sources.feed import parsed_columns, read_table
 
@@ -183,7 +184,7 @@ FRAUD_LOSS_REPORT_SQL = with_layers(
 
 def feature_drift_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Means of each model feature before and after the holdout cut, and the largest gap between their distributions."""
-    rows = TrainingData.for_folder(spark, data_dir).holdout
+    rows = sampling.chronological_holdout(DataLayers.for_folder(spark, data_dir).placed_features)
     values = rows.select("split", *[F.col(c).cast("double").alias(c) for c in CLASSIFICATION_FEATURES]).unpivot(["split"], CLASSIFICATION_FEATURES, "feature", "value")
     sides = {name: F.when(F.col("split") == name, F.col("value")) for name in ("train", "test")}
     means = values.groupBy("feature").agg(*[F.avg(v).alias(f"{n}_mean") for n, v in sides.items()], *[F.count(v).alias(f"{n}_n") for n, v in sides.items()])

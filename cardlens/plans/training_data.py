@@ -1,13 +1,14 @@
 """Training and holdout rows of the experiments, built once per feed folder.
 
-Classification: the feature layer split chronologically (earliest 80%
-train), genuine training rows undersampled, 45 features scaled with the
-undersampled rows' statistics. Regression: the earliest 40,000 rows split
-the same way, 37 features scaled with the training side's statistics.
+Classification: the feature layer split chronologically, genuine training rows
+undersampled if the settings cap them, 45 features scaled with the training
+rows' statistics. Regression: the rows that the settings admit split the same
+way, 37 features scaled with the training side's statistics.
 """
 
 from __future__ import annotations
 
+from dataclasses import dataclass
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -18,38 +19,59 @@ from cardlens.operators import sampling
 from cardlens.plans.layers import DataLayers, materialise
 from cardlens.schema import CLASSIFICATION_FEATURES, REGRESSION_FEATURES
 
-_MEMO: dict[tuple[int, str], "TrainingData"] = {}
+_MEMO: dict[tuple, "TrainingData | ClusterSample"] = {}
+
+
+@dataclass(frozen=True)
+class TrainingSettings:
+    """What a caller can set about a training run.
+
+    ``genuine_rows`` caps the genuine training rows of the classifiers and
+    ``regression_rows`` the earliest rows that the regressors see; None is no limit.
+    ``fraud_weight`` is the classifiers' weight of a fraud (None: as the registry says).
+    """
+
+    seed: int = 42
+    test_size: float = 0.2
+    folds: int = 3
+    fraud_weight: float | None = 35.0
+    genuine_rows: int | None = None
+    regression_rows: int | None = None
+
+
+# The comparison of the registered models: few genuine rows, and the earliest rows for the regressors.
+STANDARD = TrainingSettings(fraud_weight=None, genuine_rows=12_000, regression_rows=40_000)
 
 
 class TrainingData:
-    def __init__(self, layers: DataLayers, cap: int | None = 12_000, seed: int = 42, regression_rows: int | None = 40_000):
+    """Scaled training and holdout rows. ``place`` numbers the training rows from 0 in time order."""
+
+    def __init__(self, layers: DataLayers, settings: TrainingSettings = STANDARD):
         self.layers = layers
-        self.cap = cap
-        self.seed = seed
-        self.regression_rows = regression_rows
+        self.settings = settings
 
     @classmethod
-    def for_folder(cls, spark: SparkSession, data_dir: str) -> "TrainingData":
-        key = (id(spark.sparkContext._jsc), data_dir.rstrip("/"))
+    def for_folder(cls, spark: SparkSession, data_dir: str, settings: TrainingSettings = STANDARD) -> "TrainingData":
+        key = (id(spark.sparkContext._jsc), data_dir.rstrip("/"), settings)
         if key not in _MEMO:
-            _MEMO[key] = cls(DataLayers.for_folder(spark, data_dir))
+            _MEMO[key] = cls(DataLayers.for_folder(spark, data_dir), settings)
         return _MEMO[key]
 
     @cached_property
-    def holdout(self) -> DataFrame:
-        return materialise(sampling.chronological_holdout(self.layers.features))
+    def rows(self) -> int:
+        return self.layers.placed_features.count()
 
     @cached_property
     def train(self) -> DataFrame:
-        return self.holdout.where(F.col("split") == "train").drop("split", "position")
+        return self.layers.placed_features.where(F.col("position") < sampling.holdout_start(self.rows, self.settings.test_size))
 
     @cached_property
     def test(self) -> DataFrame:
-        return self.holdout.where(F.col("split") == "test").drop("split", "position")
+        return self.layers.placed_features.where(F.col("position") >= sampling.holdout_start(self.rows, self.settings.test_size))
 
     @cached_property
     def undersampled(self) -> DataFrame:
-        return materialise(sampling.majority_undersample(self.train, self.cap, self.seed))
+        return materialise(sampling.majority_undersample(self.train, self.settings.genuine_rows, self.settings.seed))
 
     @cached_property
     def classification_scaler(self) -> StandardScaler:
@@ -57,39 +79,36 @@ class TrainingData:
 
     @cached_property
     def scaled_train(self) -> DataFrame:
-        """Undersampled training rows with scaled classification features and label."""
-        return materialise(self._scaled(self.undersampled))
+        """Undersampled training rows with scaled classification features, label and place."""
+        placed = sampling.with_positions(self.undersampled, ["position"], "place")
+        return materialise(self.classification_scaler.transform(placed.select("source_row_id", "place", "class", *CLASSIFICATION_FEATURES)))
 
     @cached_property
     def scaled_test(self) -> DataFrame:
-        return materialise(self._scaled(self.test))
-
-    def _scaled(self, rows: DataFrame) -> DataFrame:
-        base = rows.select("source_row_id", F.col("time_seconds").alias("order_time"), "class", *CLASSIFICATION_FEATURES)
-        return self.classification_scaler.transform(base)
+        return materialise(self.classification_scaler.transform(self.test.select("source_row_id", "class", *CLASSIFICATION_FEATURES)))
 
     @cached_property
-    def regression_holdout(self) -> DataFrame:
-        early = sampling.earliest_rows(self.layers.features, self.regression_rows).drop("position")
-        return materialise(sampling.chronological_holdout(early))
+    def regression_start(self) -> int:
+        """Where the regressors' holdout begins among the rows that they see."""
+        limit = self.settings.regression_rows
+        return sampling.holdout_start(self.rows if limit is None else min(limit, self.rows), self.settings.test_size)
+
+    def _regression_rows(self) -> DataFrame:
+        early = sampling.earliest_rows(self.layers.placed_features, self.settings.regression_rows)
+        return early.select("source_row_id", F.col("position").alias("place"), "log_amount", *REGRESSION_FEATURES)
 
     @cached_property
     def regression_scaler(self) -> StandardScaler:
-        train = self.regression_holdout.where(F.col("split") == "train")
-        return StandardScaler(REGRESSION_FEATURES).fit(train)
-
-    def _regression_scaled(self, split: str) -> DataFrame:
-        rows = self.regression_holdout.where(F.col("split") == split)
-        base = rows.select("source_row_id", F.col("time_seconds").alias("order_time"), "log_amount", *REGRESSION_FEATURES)
-        return self.regression_scaler.transform(base)
+        return StandardScaler(REGRESSION_FEATURES).fit(self._regression_rows().where(F.col("place") < self.regression_start))
 
     @cached_property
     def regression_train(self) -> DataFrame:
-        return materialise(self._regression_scaled("train"))
+        return materialise(self.regression_scaler.transform(self._regression_rows().where(F.col("place") < self.regression_start)))
 
     @cached_property
     def regression_test(self) -> DataFrame:
-        return materialise(self._regression_scaled("test"))
+        rows = self._regression_rows().where(F.col("place") >= self.regression_start)
+        return materialise(self.regression_scaler.transform(rows).drop("place"))
 
 
 class ClusterSample:

@@ -1,10 +1,11 @@
-"""Session helpers: checkpoint folder, store folder and a builder for tools."""
+"""Session helpers: checkpoint folder, rows computed once, store folder and a builder for tools."""
 
 from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark import StorageLevel
+from pyspark.sql import DataFrame, SparkSession
 
 STORE_CONF = "spark.cardlens.store.dir"
 
@@ -27,6 +28,23 @@ def new_folder(spark: SparkSession, name: str) -> str:
     return f"{(checkpoint_dir(spark) or store_dir(spark)).rstrip('/')}/cardlens-{name}-{uuid.uuid4().hex}"
 
 
+def materialise(df: DataFrame) -> DataFrame:
+    """Compute ``df`` once and cut its lineage.
+
+    With a cluster checkpoint folder the rows are written there as Parquet
+    and read back (one job, and later reads prune columns); without one they
+    are cached in memory and on local disk.
+    """
+    folder = checkpoint_dir(df.sparkSession)
+    if folder is not None:
+        target = f"{folder.rstrip('/')}/cardlens-{uuid.uuid4().hex}"
+        df.write.parquet(target)
+        return df.sparkSession.read.parquet(target)
+    df = df.persist(StorageLevel.MEMORY_AND_DISK)
+    df.count()
+    return df
+
+
 def store_dir(spark: SparkSession) -> str:
     """Root folder of the stored layers, logs and reports.
 
