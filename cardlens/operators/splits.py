@@ -299,5 +299,5 @@ def best_rules(
             for polarity, error in ((1, wrong / total), (-1, (total - wrong) / total)):
                 key = (round(error, digits), f, t, -polarity)
                 if fit not in best or key < best[fit][0]:
-                    best[fit] = (key, Rule(f, t, polarity, error))
+                    best[fit] = (key, Rule(f, float(t), polarity, float(error)))
     return {fit: rule for fit, (_, rule) in best.items()}
