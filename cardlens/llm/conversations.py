@@ -15,7 +15,8 @@ grows with the conversation. Tasks read turns in order as a stream and hold a
 few letters for each, never a conversation's texts.
 
 Defined cases: nulls read as one space. Turns come in order of their number
-(nulls first), then role, then text. Repeated rows are repeated turns. Very long
+(nulls first); those of one number by role, then by the first characters of
+their texts, then by hash. Repeated rows are repeated turns. Very long
 texts are read whole. Rows without conversation are left out. A conversation
 without turns has zeros and an empty repair. An empty table gives an empty
 result. Other columns are not read.
@@ -24,7 +25,7 @@ result. Other columns are not read.
 from __future__ import annotations
 
 import hashlib
-import re
+import math
 from collections.abc import Iterator
 from dataclasses import dataclass, field
 from functools import lru_cache
@@ -33,11 +34,14 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from cardlens.llm.scratch import stored
 from cardlens.llm.words import WHITE_SPACE
 
 ROLES = {"u": "user", "a": "assistant"}
 REROLE, DELETE, INSERT, TRUNCATED = 2, 3, 2, 1
 STRETCH = 256
+#: Characters of a text that order turns of the same number.
+ORDER_CHARACTERS = 64
 
 # Role orders reached so far: nothing yet, after system, after user, after assistant.
 START, AFTER_SYSTEM, AFTER_USER, AFTER_ASSISTANT = range(4)
@@ -49,47 +53,55 @@ NEXT = {START: ("u", AFTER_USER), AFTER_SYSTEM: ("u", AFTER_USER), AFTER_USER: (
 Repair = tuple[int, str]
 
 
-def _least_cost(turn: str) -> int:
-    """What a turn costs at least, whatever comes before and after."""
+def _edits(turn: str, order: int) -> Iterator[tuple[str, int, int]]:
+    """What can be done with a turn: the edit, its cost and the role order it leads to."""
+    yield "D", DELETE, order
     if turn == "d":
-        return DELETE
-    return min(DELETE, (TRUNCATED if turn.isupper() else 0) + (REROLE if turn in "xX" else 0))
+        return
+    role, then = NEXT[order]
+    broken = TRUNCATED if turn.isupper() else 0
+    if turn.lower() == role:
+        yield "K", broken, then
+    else:
+        yield "R", broken + REROLE, then
+    if turn.lower() == "s" and order == START:
+        yield "K", broken, AFTER_SYSTEM
+
+
+def _bounds(turns: str, ends: tuple[int, ...]) -> list[list[float]]:
+    """What the turns from each place on cost at least, for each role order reached before them."""
+    bounds = [[math.inf] * 4 for _ in turns] + [[0 if order in ends else math.inf for order in range(4)]]
+    for i in range(len(turns), -1, -1):
+        if i < len(turns):
+            bounds[i] = [min(cost + bounds[i + 1][then] for _, cost, then in _edits(turns[i], order)) for order in range(4)]
+        for order in (START, AFTER_SYSTEM, AFTER_USER, AFTER_ASSISTANT) * 2:
+            bounds[i][order] = min(bounds[i][order], INSERT + bounds[i][NEXT[order][1]])
+    return bounds
 
 
 @lru_cache(maxsize=100_000)
 def best_edits(turns: str, start: int, ends: tuple[int, ...]) -> Repair | None:
     """Cheapest edits of a stretch that lead from one role order to one of ``ends``, and their cost."""
-    bound = [0] * (len(turns) + 1)
-    for i in range(len(turns) - 1, -1, -1):
-        bound[i] = bound[i + 1] + _least_cost(turns[i])
+    bounds = _bounds(turns, ends)
     best: Repair | None = None
     reached: dict[tuple[int, int], Repair] = {}
     stack = [(0, start, 0, "")]
     while stack:
         i, order, cost, edits = stack.pop()
-        if best is not None and cost + bound[i] > best[0]:
+        least = cost + bounds[i][order]
+        if least == math.inf or best is not None and least > best[0]:
             continue
-        if reached.get((i, order), (cost + 1, "")) <= (cost, edits):
+        if (i, order) in reached and reached[i, order] <= (cost, edits):
             continue
         reached[i, order] = (cost, edits)
         if i == len(turns) and order in ends and (best is None or (cost, edits) < best):
             best = (cost, edits)
-        role, then = NEXT[order]
-        # The last pushed is tried first: cheap edits lead to a good repair early.
-        stack.append((i, then, cost + INSERT, edits + "I"))
-        if i == len(turns):
-            continue
-        turn = turns[i]
-        stack.append((i + 1, order, cost + DELETE, edits + "D"))
-        if turn == "d":
-            continue
-        broken = TRUNCATED if turn.isupper() else 0
-        if turn.lower() == role:
-            stack.append((i + 1, then, cost + broken, edits + "K"))
-        else:
-            stack.append((i + 1, then, cost + broken + REROLE, edits + "R"))
-        if turn.lower() == "s" and order == START:
-            stack.append((i + 1, AFTER_SYSTEM, cost + broken, edits + "K"))
+        steps = [("I", i, INSERT, NEXT[order][1])]
+        if i < len(turns):
+            steps += [(edit, i + 1, extra, then) for edit, extra, then in _edits(turns[i], order)]
+        # The last pushed is tried first: the most promising edit, or the first in the alphabet.
+        steps.sort(key=lambda step: (step[2] + bounds[step[1]][step[3]], step[0]), reverse=True)
+        stack += [(place, then, cost + extra, edits + edit) for edit, place, extra, then in steps]
     return best
 
 
@@ -138,13 +150,11 @@ class _Conversation:
         return {"gaps": gaps, **self.counts, "cost": cost, "audit": audit}
 
 
+#: What orders turns of the same number.
+_TIES = ["role", "head", "digest"]
 _FIGURES = ["gaps", "blank", "duplicate", "truncated", "illegal", "cost"]
 
 
-def _conversation_key(value) -> tuple:
-    return (value,)
-
-
 def _audited(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     """Figures and edits of each conversation of a partition, whose turns come in order."""
     current, state, last = None, None, None
@@ -217,34 +227,32 @@ def repaired_conversations(turns: DataFrame, conversations: DataFrame | None = N
     read = turns.where(F.col("conv_id").isNotNull()).select(
         "conv_id", F.col("turn").cast("long").alias("turn"), *[F.coalesce(F.col(c).cast("string"), F.lit(" ")).alias(c) for c in ("role", "text")]
     )
-    read = read.withColumn("digest", F.sha2(F.concat(F.col("role"), F.lit("\x00"), F.col("text")), 256))
+    read = read.withColumn("head", F.left("text", F.lit(ORDER_CHARACTERS))).withColumn("digest", F.sha2(F.concat("role", F.lit("\x00"), "text"), 256))
     trimmed = F.rtrim(F.col("text"), F.lit(WHITE_SPACE))
     ending = F.right(trimmed, F.lit(1))
     fault = F.when(trimmed == "", "blank").when(~ending.isin(".", "!", "?"), "truncated").otherwise("")
-    small = read.select("conv_id", "turn", F.left("role", F.lit(1)).alias("role"), fault.alias("fault"), "digest")
+    small = read.select("conv_id", "turn", F.left("role", F.lit(1)).alias("initial"), fault.alias("fault"), *_TIES)
     # Only turns said more than once need to know where they came first; the order is that of the stream below.
     place = F.struct(F.col("turn").isNotNull().alias("known"), F.coalesce("turn", F.lit(0)).alias("turn"))
     first = small.groupBy("conv_id", "digest").agg(F.min(place).alias("first"), F.count(F.lit(1)).alias("times")).where(F.col("times") > 1).drop("times")
     marked = small.withColumn("place", place).join(first, ["conv_id", "digest"], "left")
     stream = marked.select(
-        "conv_id", F.col("place.turn").alias("number"), F.col("place.known").alias("known"), "role", "fault", "digest",
+        "conv_id", F.col("place.turn").alias("number"), F.col("place.known").alias("known"), "initial", "fault", *_TIES,
         F.coalesce(F.col("place") == F.col("first"), F.lit(True)).alias("first"),
     )
-    order = ["conv_id", "known", "number", "digest"]
-    audits = stream.repartition("conv_id").sortWithinPartitions(*order).mapInPandas(
+    ordered = stream.repartition("conv_id").sortWithinPartitions("conv_id", "known", "number", *_TIES).drop("role", "head")
+    audits = ordered.mapInPandas(
         _audited, f"conv_id {kind}, " + ", ".join(f"{c} long" for c in _FIGURES) + ", audit string"
     )
     return _with_hashes(audits, read, kind, conversations if conversations is not None else turns)
 
 
 def _with_hashes(audits: DataFrame, read: DataFrame, kind: str, conversations: DataFrame) -> DataFrame:
-    from cardlens.llm.scratch import stored
-
     audits = stored(audits, "audits")
     none = F.lit(None)
-    heads = audits.select("conv_id", F.lit(0).alias("part"), none.cast("long").alias("turn"), none.cast("string").alias("digest"), F.lit("").alias("role"), F.col("audit").alias("text"))
+    heads = audits.select("conv_id", F.lit(0).alias("part"), none.cast("long").alias("turn"), *[F.lit("").alias(c) for c in _TIES], F.col("audit").alias("text"))
     rows = heads.unionByName(read.withColumn("part", F.lit(1)))
-    streamed = rows.repartition("conv_id").sortWithinPartitions("conv_id", "part", F.col("turn").asc_nulls_first(), "digest")
+    streamed = rows.repartition("conv_id").sortWithinPartitions("conv_id", "part", F.col("turn").asc_nulls_first(), *_TIES)
     hashes = streamed.select("conv_id", F.col("part").cast("boolean").alias("is_turn"), "role", "text").mapInPandas(_hashed, f"conv_id {kind}, repaired_sha256 string")
     ids = conversations.select("conv_id").where(F.col("conv_id").isNotNull()).distinct()
     return ids.join(audits, "conv_id", "left").join(hashes, "conv_id", "left").na.fill(0, _FIGURES).na.fill(
