@@ -19,16 +19,21 @@ item. An empty table gives an empty result. Other columns are not read.
 
 from __future__ import annotations
 
+from collections import Counter
+from collections.abc import Iterator
+
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from cardlens.llm.scratch import stored
-from cardlens.llm.words import with_value
 
-NO_LETTER = r"[\x00-\x40\x5B-\x60\x7B-\x7F]+"
-CAPITALS, SMALL = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
+#: For each byte of a UTF-8 text: ASCII letters in lower case, other ASCII characters as a space, the rest as it is.
+LETTERS = bytes(b if b >= 128 else ord(chr(b).lower()) if chr(b).isalpha() else 32 for b in range(256))
+#: Distinct terms that a task gathers before it hands their counts on.
+WAITING_TERMS = 250_000
 LEAST_DOCUMENTS = 30
 SMOOTHING = 5
 TOP_TERMS = 50
@@ -37,12 +42,30 @@ RANGE = 50_000
 _PAIR = ["lang", "a", "b", "range"]
 
 
-def terms(text: Column) -> Column:
-    """A text's terms in lower case, sorted, each with whether it is the term's first."""
-    found = F.filter(F.split(F.translate(text, CAPITALS, SMALL), NO_LETTER), lambda t: t != "")
-    return with_value(
-        F.sort_array(found), lambda s: F.transform(s, lambda t, i: F.struct(t.alias("term"), (~t.eqNullSafe(F.get(s, i - 1))).cast("long").alias("first")))
-    )
+def _counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Occurrences and documents of each term by group, handed on whenever enough terms wait."""
+    groups: dict[tuple[str, str], tuple[Counter, Counter]] = {}
+    waiting = 0
+
+    def counts() -> pa.RecordBatch:
+        numbers = np.repeat(np.arange(len(groups)), [len(seen) for seen, _ in groups.values()])
+        columns = [pa.array([group[i] for group in groups], pa.string()).take(pa.array(numbers)) for i in range(2)]
+        columns.append(pa.array([term for seen, _ in groups.values() for term in seen], pa.binary()))
+        columns.append(pa.array([n for seen, _ in groups.values() for n in seen.values()], pa.int64()))
+        columns.append(pa.array([n for seen, within in groups.values() for n in map(within.__getitem__, seen)], pa.int64()))
+        return pa.record_batch(columns, ["lang", "source", "term", "count", "documents"])
+
+    for batch in batches:
+        for lang, source, text in zip(*(column.to_pylist() for column in batch.columns), strict=True):
+            seen, within = groups.setdefault((lang, source), (Counter(), Counter()))
+            found, before = text.translate(LETTERS).split(), len(seen)
+            seen.update(found)
+            within.update(set(found))
+            waiting += len(seen) - before
+            if waiting >= WAITING_TERMS:
+                yield counts()
+                groups, waiting = {}, 0
+    yield counts()
 
 
 def price(count: Column, total: Column, kept: Column) -> Column:
@@ -96,9 +119,8 @@ def _ranked(rows: DataFrame, part: str, most: int | None = None) -> DataFrame:
 def compared_sources(docs: DataFrame, least_documents: int = LEAST_DOCUMENTS, top_terms: int = TOP_TERMS) -> DataFrame:
     """``pair`` rows: every other source of the language by its difference; ``term`` rows: the terms a source favours."""
     texts = docs.select(*[F.coalesce(F.col(c).cast("string"), F.lit("")).alias(c) for c in ("lang", "source", "text")])
-    counted = texts.select("lang", "source", F.inline(terms(F.col("text")))).groupBy("lang", "source", "term").agg(
-        F.count(F.lit(1)).alias("count"), F.sum("first").alias("documents")
-    )
+    found = texts.withColumn("text", F.col("text").cast("binary")).mapInArrow(_counted, "lang string, source string, term binary, count long, documents long")
+    counted = found.groupBy("lang", "source", F.col("term").cast("string").alias("term")).agg(F.sum("count").alias("count"), F.sum("documents").alias("documents"))
     counts = stored(counted, "terms")
     common = counts.groupBy("lang", "term").agg(F.sum("count").alias("in_lang"), F.sum("documents").alias("documents")).where(F.col("documents") >= least_documents)
     common = stored(common.drop("documents"), "kept-terms")
