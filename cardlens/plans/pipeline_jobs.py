@@ -22,7 +22,7 @@ from cardlens.plans.experiments import ExperimentResults, experiments_for_folder
 from cardlens.plans.layers import DataLayers
 from cardlens.plans.training_data import ClusterSample, TrainingSettings
 from cardlens.sources import feed as feed_source
-from cardlens.session import new_folder
+from cardlens.session import materialise, new_folder
 from cardlens.sources.catalog import VIEW_SQL, Store
 
 TREE_MODELS = ["decision_tree", "random_forest", "decision_tree_regressor", "random_forest_regressor", "gradient_boosting_regressor"]
@@ -86,12 +86,16 @@ def _source_name(spark, data_dir) -> str | None:
 
 def data_run_log(spark: SparkSession, data_dir: str) -> DataFrame:
     """Append one pipeline run row; returns every logged run."""
-    layers, store = _layers(spark, data_dir), Store(spark)
+    return _log_data_run(spark, _layers(spark, data_dir), _source_name(spark, data_dir))
+
+
+def _log_data_run(spark: SparkSession, layers: DataLayers, source_name: str | None) -> DataFrame:
+    store = Store(spark)
     report_path = store.write_json("validation_report", validation_document(layers))
     run_id = store.next_id(S.PIPELINE_RUNS, "run_id")
     q = quality.cleaning_quality_report(layers.raw, layers.cleaned)
     row = q.crossJoin(layers.features.agg(F.count(F.lit(1)).alias("feature_rows"))).select(
-        F.lit(run_id).cast("long").alias("run_id"), F.lit(_source_name(spark, data_dir)).cast("string").alias("source_name"),
+        F.lit(run_id).cast("long").alias("run_id"), F.lit(source_name).cast("string").alias("source_name"),
         "raw_rows", "cleaned_rows", "feature_rows", "duplicate_rows_removed", "missing_value_count", "fraud_rate",
         F.lit(report_path).alias("validation_report_path"), F.current_timestamp().alias("completed_at"),
     )
@@ -118,14 +122,26 @@ def csv_snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def data_layers_build(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whole data job: declare, store three layers, write the report, log the run, export snapshots."""
-    layers, store = _layers(spark, data_dir), Store(spark)
+    return _store_layers(spark, _layers(spark, data_dir), _source_name(spark, data_dir))
+
+
+def csv_layers_build(spark: SparkSession, delivered_dir: str) -> DataFrame:
+    """The whole data job over a folder of delivered CSV files, each read by its own header."""
+    layers = DataLayers(materialise(feed_source.delivered_transactions(spark, delivered_dir)))
+    # A handful of feeds deliver all files.
+    names = layers.feed.agg(F.array_join(F.sort_array(F.collect_set("source_name")), ", ")).first()[0]
+    return _store_layers(spark, layers, names or None)
+
+
+def _store_layers(spark: SparkSession, layers: DataLayers, source_name: str | None) -> DataFrame:
+    store = Store(spark)
     store.declare()
     store.replace_layer(S.RAW_TABLE, layers.raw)
     store.replace_layer(S.CLEANED_TABLE, layers.cleaned)
     store.replace_layer(S.FEATURE_TABLE, layers.features)
     for name, df in (("raw", layers.raw.select(*S.CANONICAL)), ("cleaned", layers.cleaned.select(*S.CANONICAL)), ("features", layers.features)):
         store.write_csv(name, df)
-    data_run_log(spark, data_dir)
+    _log_data_run(spark, layers, source_name)
     return layers.features
 
 

@@ -2,8 +2,14 @@
 
 from __future__ import annotations
 
+import csv
+import re
+from functools import reduce
+from urllib.parse import unquote
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructField, StructType
 
 from cardlens.functions.parsing import label_int, lenient_double, nan_to_null
 from cardlens.operators.sequence import with_positions
@@ -20,21 +26,55 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{data_dir.rstrip('/')}/{name}.parquet")
 
 
-def read_csv_feed(spark: SparkSession, path: str) -> DataFrame:
-    """Headered CSV files read as text, with the file order kept in ``_file_order``.
+def _files_by_header(spark: SparkSession, path: str) -> dict[tuple[str, ...], list[str]]:
+    """Delivered files by the column names in their first line, in lower case.
 
-    Rows are ordered by file path, split start and position in the split,
-    which is the delivered order of each file.
+    The driver gets one short list of names per layout and one path per file,
+    as it does when Spark lists the folder.
     """
-    raw = spark.read.option("header", True).option("inferSchema", False).csv(path)
-    return raw.select(
-        "*",
-        F.struct(
-            F.col("_metadata.file_path").alias("path"),
-            F.col("_metadata.file_block_start").alias("block"),
-            F.monotonically_increasing_id().alias("row"),
-        ).alias("_file_order"),
+    lines = spark.read.option("recursiveFileLookup", True).text(path).select(
+        F.col("_metadata.file_path").alias("file"), F.col("_metadata.file_block_start").alias("block"), F.monotonically_increasing_id().alias("row"), "value"
     )
+    first = lines.where(F.col("block") == 0).groupBy("file").agg(F.min_by("value", "row").alias("header"))
+    layouts: dict[tuple[str, ...], list[str]] = {}
+    for header, files in first.groupBy("header").agg(F.sort_array(F.collect_list("file"))).collect():
+        names = tuple(name.strip().lower() for name in next(csv.reader([header.removeprefix("\ufeff")]), []))
+        # Paths come back URL-encoded, and a reader would take some of their characters for patterns.
+        layouts.setdefault(names, []).extend(re.sub(r"([\[\]{}*?\\])", r"\\\1", unquote(file)) for file in files)
+    return layouts
+
+
+def read_csv_feed(spark: SparkSession, path: str) -> DataFrame:
+    """Headered CSV files as text columns, with the file order kept in ``_file_order``.
+
+    Each file's columns are bound by its own header, whatever their order or
+    case. Fields may hold commas, quotes and line breaks. Files with the same
+    header are read together. A file that lacks the amount, the class or a
+    component raises ``ValueError``; other missing columns are null.
+    """
+    parts = []
+    for names, files in sorted(_files_by_header(spark, path).items()):
+        missing = sorted({"amount", "class", *COMPONENTS} - set(names))
+        if missing:
+            raise ValueError(f"{files[0]} lacks required columns: {missing}")
+        schema = StructType([StructField(name, StringType()) for name in names])
+        rows = spark.read.schema(schema).option("header", True).option("multiLine", True).option("escape", '"').csv(files)
+        order = F.struct(
+            F.col("_metadata.file_path").alias("path"), F.col("_metadata.file_block_start").alias("block"), F.monotonically_increasing_id().alias("row")
+        )
+        parts.append(rows.select("*", order.alias("_file_order")))
+    if not parts:
+        raise ValueError(f"no delivered files with a header in {path}")
+    return reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), parts)
+
+
+def delivered_transactions(spark: SparkSession, path: str) -> DataFrame:
+    """Delivered CSV files as the feed table has them: its columns with their types, unreadable numbers as null."""
+    rows = read_csv_feed(spark, path)
+    kinds = {"txn_id": "long", "card_id": "long", "time": "double", "amount": "string", "class": "string", **dict.fromkeys(COMPONENTS, "double")}
+    kinds |= {"source_name": "string", "source_file": "string", "received_at": "timestamp"}
+    found = {c: _find(rows, c, "time_seconds") if c == "time" else _find(rows, c) for c in kinds}
+    return rows.select(*[(F.col(found[c]) if found[c] else F.lit(None)).try_cast(kind).alias(c) for c, kind in kinds.items()])
 
 
 def row_positions(feed: DataFrame, order: list[str] | None = None, position: str = "position") -> DataFrame:
