@@ -43,7 +43,7 @@ def test_repeated_rows_and_empty_table(spark):
 
 def test_notice_wrapped_between_other_paragraphs(spark):
     # Made-up source files around real notices.
-    mit, bsd = TEMPLATES["MIT"][-1], TEMPLATES["BSD-3-Clause"][-1]
+    mit, bsd = TEMPLATES["MIT"][-1], TEMPLATES["BSD-2-Clause OR BSD-3-Clause"][-1]
     wrapped = [" * " + x for x in textwrap.wrap(mit, 70)]
     other = ["Some words of this file that no licence has.", "", "They tell what its functions are for."] * 20
     texts = ["\n".join([*other, *wrapped, "", *other, *textwrap.wrap(bsd, 40), *other]), "\n".join(other)]
@@ -51,5 +51,19 @@ def test_notice_wrapped_between_other_paragraphs(spark):
     second = 2 * len(other) + len(wrapped) + 1
     assert sorted((r.doc_id, r.line, r.last_line, r.license, r.dice) for r in found) == [
         (0, len(other), len(other) + len(wrapped) - 1, "MIT", 1.0),
-        (0, second, second + len(textwrap.wrap(bsd, 40)) - 1, "BSD-3-Clause", 1.0),
+        (0, second, second + len(textwrap.wrap(bsd, 40)) - 1, "BSD-2-Clause OR BSD-3-Clause", 1.0),
     ]
+
+
+def test_neighbouring_licences_keep_their_own_names(spark):
+    notices = {
+        "LGPL-2.1": "This library is free software; you can redistribute it and/or modify it under the terms of the GNU Lesser General Public License as "
+        "published by the Free Software Foundation; either version 2.1 of the License, or (at your option) any later version.",
+        "LGPL-3.0": "This program is free software: you can redistribute it and/or modify it under the terms of the GNU Lesser General Public License as "
+        "published by the Free Software Foundation, either version 3 of the License, or (at your option) any later version.",
+        "BSD-2-Clause": "Released under the 2-clause BSD license.",
+        "CC-BY-ND-4.0": "This work is licensed under a Creative Commons Attribution-NoDerivatives 4.0 International License.",
+        "CC-BY-NC-SA-4.0": "This work is licensed under a Creative Commons Attribution-NonCommercial-ShareAlike 4.0 International License.",
+    }
+    docs = spark.createDataFrame(list(enumerate(notices.values())), "doc_id long, text string")
+    assert [r.license for r in license_notices(docs).orderBy("doc_id").collect()] == list(notices)
