@@ -9,6 +9,7 @@ ids of the pieces, joined, are the ids of the text. Natural text repeats its wor
 from __future__ import annotations
 
 import os
+import re
 from array import array
 from collections.abc import Iterator
 from functools import lru_cache
@@ -57,13 +58,18 @@ def safe_cuts(data: np.ndarray) -> np.ndarray:
 
 
 class TextEncoder:
-    """Encodes Arrow string arrays with a ``tokenizers`` file, without special tokens."""
+    """Encodes Arrow string arrays with a ``tokenizers`` file; no special tokens are added.
 
-    def __init__(self, path: str):
+    Text that spells a special token is ordinary text, unless ``special_tokens``
+    asks for that token's id, as a plain call of the tokenizer gives it.
+    """
+
+    def __init__(self, path: str, special_tokens: bool = False):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark already runs a task on each core
         self._tokenizer = Tokenizer.from_file(path)
-        # Text that spells a special token is ordinary text.
-        self._tokenizer.encode_special_tokens = True
+        self._tokenizer.encode_special_tokens = not special_tokens
+        spelled = [token.content.encode() for token in self._tokenizer.get_added_tokens_decoder().values()] if special_tokens else []
+        self._special = [re.compile(re.escape(token)) for token in spelled]
         # Once there are many known words, those not met again since are dropped.
         self._known: dict[str, bytes] = {}
         self._older: dict[str, bytes] = {}
@@ -99,6 +105,9 @@ class TextEncoder:
         data = np.frombuffer(texts.buffers()[2] or b"", np.uint8)[bounds[0] : bounds[-1]]
         bounds = bounds - bounds[0]
         cut = np.append(safe_cuts(data), True)
+        for token in self._special:
+            for found in token.finditer(data):
+                cut[found.start() + 1 : found.end()] = False
         cut[bounds] = True
         cuts = np.flatnonzero(cut)
         pieces = pa.LargeStringArray.from_buffers(len(cuts) - 1, pa.py_buffer(cuts), pa.py_buffer(data))
@@ -143,6 +152,6 @@ class TextEncoder:
 
 
 @lru_cache(maxsize=2)
-def text_encoder(path: str) -> TextEncoder:
+def text_encoder(path: str, special_tokens: bool = False) -> TextEncoder:
     """One encoder per file and Python worker, kept between tasks."""
-    return TextEncoder(path)
+    return TextEncoder(path, special_tokens)

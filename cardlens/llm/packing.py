@@ -77,11 +77,14 @@ def hilbert_keys(points: np.ndarray, bits: int = BITS) -> np.ndarray:
     return keys
 
 
-def encoded_documents(docs: DataFrame, tokenizer: str, end_id: int = END_ID) -> DataFrame:
-    """Each document's ids, with the end id, and its place on the curve."""
+def encoded_documents(docs: DataFrame, tokenizer: str, end_id: int = END_ID, special_tokens: bool = True) -> DataFrame:
+    """Each document's ids, with the end id, and its place on the curve.
+
+    Without ``special_tokens``, text that spells such a token is ordinary text.
+    """
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = text_encoder(tokenizer)
+        encoder = text_encoder(tokenizer, special_tokens)
         vocabulary = max(encoder.vocabulary_size, end_id + 1)
         directions = token_directions(vocabulary)
         # Two bytes hold the ids of most vocabularies, which halves what is written and sorted.

@@ -37,11 +37,14 @@ def with_end_ids(ids: np.ndarray, counts: np.ndarray, end_id: int) -> tuple[np.n
     return np.insert(ids, np.cumsum(counts), end_id), counts + 1
 
 
-def write_token_files(docs: DataFrame, folder: str, tokenizer: str, end_id: int = END_ID) -> None:
-    """Encode ``docs`` (doc_id, text) with the tokenizer file and write coded pages to ``folder``."""
+def write_token_files(docs: DataFrame, folder: str, tokenizer: str, end_id: int = END_ID, special_tokens: bool = True) -> None:
+    """Encode ``docs`` (doc_id, text) with the tokenizer file and write coded pages to ``folder``.
+
+    Without ``special_tokens``, text that spells such a token is ordinary text.
+    """
 
     def pages(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder, written = text_encoder(tokenizer), 0
+        encoder, written = text_encoder(tokenizer, special_tokens), 0
         for batch in batches:
             doc_ids, part = batch["doc_id"].to_numpy(), batch["part"]
             for row, ids, counts in encoder.slices(batch["text"]):

@@ -14,19 +14,20 @@ from cardlens.llm.token_files import read_token_files, write_token_files
 # Texts made up for the tests: white space, accents and marks in odd places.
 ODD_TEXTS = [
     "", " ", "a  b\n\n c\t\td ", "naïve café d'été it's IT'S  ", "x  y  z　 q", "日本語 テスト 12345 6",
-    "<|endoftext|> hi", " ́a é b", "Σας ΟΔΟΣ x", "\r\n\r\nab \x1c c", "a" * 3000 + " b", "# # #",
+    "<|endoftext|> hi", "hi <|endoftext|> there", "a<|startoftext|><|endoftext|>.b <|endof", "text|> x", " ́a é b", "Σας ΟΔΟΣ x", "\r\n\r\nab \x1c c", "a" * 3000 + " b", "# # #",
     "é, ñ. ×, ÷; ß! ſ? it's (a) \"b\"-c 3,5 x_y e\u0301, ...a, ,a", "ˈa. ˈ, ͡, ǀ, 1² ²,",
 ]
 
 
+@pytest.mark.parametrize("special", [False, True])
 @pytest.mark.parametrize("name", ["byte_bpe_50k.json", "word_bpe_49k.json"])
-def test_encoder_equals_whole_text_encoding(name):
+def test_encoder_equals_whole_text_encoding(name, special):
     import pyarrow as pa
 
     plain = Tokenizer.from_file(tokenizer_file(name))
-    plain.encode_special_tokens = True
+    plain.encode_special_tokens = not special
     texts = pa.array([None, *ODD_TEXTS, *ODD_TEXTS]).slice(1)
-    ids, counts = TextEncoder(tokenizer_file(name)).encode(texts)
+    ids, counts = TextEncoder(tokenizer_file(name), special).encode(texts)
     expected = [e.ids for e in plain.encode_batch(texts.to_pylist(), add_special_tokens=False)]
     assert counts.tolist() == [len(e) for e in expected]
     assert ids.tolist() == [i for e in expected for i in e]
@@ -50,7 +51,6 @@ def test_files_hold_every_document_in_order(spark):
     write_token_files(spark.createDataFrame(rows, "doc_id long, text string, part string").repartition(3), folder, path)
     found = sorted(read_token_files(spark, folder).collect(), key=lambda r: r.start)
     plain = Tokenizer.from_file(path)
-    plain.encode_special_tokens = True
     start = 0
     assert [r.doc_id for r in found] == sorted(r[0] for r in rows)
     for row in found:
