@@ -179,8 +179,12 @@ def _cross_validated(spark: SparkSession, registry: dict[str, dict], task: str,
 
 
 def run_experiments(spark: SparkSession, data_dir: str, settings: TrainingSettings = STANDARD) -> ExperimentResults:
-    """Train, cross-validate and score every registered model under the settings."""
-    data = TrainingData.for_folder(spark, data_dir, settings)
+    """Train, cross-validate and score every registered model on a folder's feed under the settings."""
+    return train_models(spark, data_dir, TrainingData.for_folder(spark, data_dir, settings))
+
+
+def train_models(spark: SparkSession, data_dir: str, data: TrainingData) -> ExperimentResults:
+    """Train, cross-validate and score the models registered in a folder on the given rows."""
     registry = _registry(spark, data_dir)
     with ThreadPoolExecutor(8) as pool:
         regressing = pool.submit(_regression, data, registry, pool)
@@ -204,7 +208,7 @@ def run_experiments(spark: SparkSession, data_dir: str, settings: TrainingSettin
         "model_name", "cv_r2", "mse", "rmse", "mae", "r2"
     )
     return ExperimentResults(
-        settings, materialise(classification), materialise(regression), cv.unionByName(rcv), holdout_scores,
+        data.settings, materialise(classification), materialise(regression), cv.unionByName(rcv), holdout_scores,
         forecasts.where(F.col("fold") == HOLDOUT).drop("fold"),
         spark.createDataFrame(importances + more, "model_name string, feature string, importance double"),
         {"classification": classified_rows, "regression": regressed_rows},
