@@ -10,6 +10,9 @@ The piece probabilities are fitted by expectation maximisation on words of
 labelled documents, ``TRAINING_DOCUMENTS`` of each language or so; more would
 hardly change them. Prediction reads every text whole.
 
+Words and pieces may have any length. Chances are kept as logarithms, so a word
+of many thousand letters, as in scripts without spaces, does not vanish.
+
 Defined cases: a text that is null or has no letter is ``und`` with score 0, as
 is every text when no document is labelled. Ties go to the language first in
 code-point order. Repeated rows are predicted alike. An empty table gives an
@@ -19,7 +22,7 @@ empty result.
 from __future__ import annotations
 
 import base64
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -35,23 +38,47 @@ UNKNOWN = "und"
 #: Expected number of labelled documents of each language that the model is fitted to.
 TRAINING_DOCUMENTS = 4_000
 ROUNDS = 3
-#: Bytes of the longest piece, and of the longest word; longer ones are cut.
-PIECE_BYTES = 8
-WORD_BYTES = 24
 #: Count that every piece has in every language besides what is found.
 PRIOR_COUNT = 0.1
 SLICE_BYTES = 4 << 20
 
 
-def piece_vocabulary(path: str) -> np.ndarray:
-    """The letters-only pieces of a rank file in lower case, and all single bytes, as sorted little-endian numbers."""
+class Pieces:
+    """A set of word pieces, numbered in byte order, that can be followed byte by byte.
+
+    ``steps`` holds, sorted, 256 times the number of a beginning plus the byte
+    that follows it; ``ends`` the beginning that this makes, and ``found`` the
+    number of the piece that it is, or -1.
+    """
+
+    def __init__(self, pieces: Iterable[bytes]):
+        ordered = sorted(set(pieces))
+        self.lengths = np.array([len(p) for p in ordered])
+        beginnings, steps = {b"": 0}, []
+        for piece in ordered:
+            for size in range(1, len(piece) + 1):
+                if piece[:size] not in beginnings:
+                    steps.append(beginnings[piece[: size - 1]] * 256 + piece[size - 1])
+                    beginnings[piece[:size]] = len(beginnings)
+        numbers = np.full(len(beginnings), -1)
+        numbers[[beginnings[p] for p in ordered]] = np.arange(len(ordered))
+        order = np.argsort(steps)
+        self.steps, self.ends = np.array(steps)[order], order + 1
+        self.found = numbers[self.ends]
+
+    def __len__(self) -> int:
+        return len(self.lengths)
+
+
+def piece_vocabulary(path: str) -> Pieces:
+    """The letters-only pieces of a rank file in lower case, and all single bytes."""
     found = {bytes([b]) for b in range(1, 256)}
     with open(path, "rb") as lines:
         for line in lines:
             piece = base64.b64decode(line.split()[0]).strip().lower()
-            if 0 < len(piece) <= PIECE_BYTES and all(b >= 128 or 97 <= b <= 122 for b in piece):
+            if piece and all(b >= 128 or 97 <= b <= 122 for b in piece):
                 found.add(piece)
-    return np.array(sorted(int.from_bytes(p, "little") for p in found), np.uint64)
+    return Pieces(found)
 
 
 @dataclass
@@ -77,8 +104,6 @@ def distinct_words(texts: pa.Array) -> Words:
     begins_text = np.zeros(len(data) + 1, bool)
     begins_text[bounds] = True
     first |= inside & begins_text[:-1]
-    place = np.arange(len(data))
-    first |= inside & ((place - np.maximum.accumulate(np.where(first, place, 0))) % WORD_BYTES == 0)
     starts = np.flatnonzero(first)
     kept = np.cumsum(inside) - inside
     offsets = np.append(kept[starts], inside.sum())
@@ -93,58 +118,74 @@ def distinct_words(texts: pa.Array) -> Words:
 
 
 class Lattice:
-    """All cuts of some words into vocabulary pieces."""
+    """All cuts of some words, which lie end to end in ``data``, into vocabulary pieces.
 
-    def __init__(self, data: np.ndarray, starts: np.ndarray, sizes: np.ndarray, vocabulary: np.ndarray):
-        self.first = starts + np.arange(len(starts))  # a word has one node more than bytes
+    A node stands for a place in a word, so a word has one more than bytes. An
+    edge is a piece between two nodes. Edges are sorted by how far into their
+    word they start; those that start equally far end in different nodes.
+    """
+
+    def __init__(self, data: np.ndarray, starts: np.ndarray, sizes: np.ndarray, vocabulary: Pieces):
+        self.first = starts + np.arange(len(starts))
         self.last = self.first + sizes
-        padded = np.append(data, np.zeros(PIECE_BYTES, np.uint8)).astype(np.uint64)
-        packed = np.zeros(len(data), np.uint64)
-        #: For each byte offset in the words, and piece size: from node, to node and piece of every edge.
-        self.edges: list[tuple[np.ndarray, np.ndarray, np.ndarray]] = []
-        found = []
-        for size in range(1, PIECE_BYTES + 1):
-            packed |= padded[size - 1 : size - 1 + len(data)] << np.uint64(8 * size - 8)
-            at = np.minimum(np.searchsorted(vocabulary, packed), len(vocabulary) - 1)
-            found.append(np.where(vocabulary[at] == packed, at, -1))
-        for offset in range(int(sizes.max(initial=0))):
-            for size in range(1, PIECE_BYTES + 1):
-                words = np.flatnonzero(sizes >= offset + size)
-                piece = found[size - 1][starts[words] + offset]
-                words, piece = words[piece >= 0], piece[piece >= 0]
-                if len(words):
-                    node = self.first[words] + offset
-                    self.edges.append((node, node + size, piece))
         self.nodes = len(data) + len(starts)
-
-    def forward(self, probabilities: np.ndarray) -> np.ndarray:
-        """For each node and language, the summed probability of all ways from the word's start."""
-        sums = np.zeros((self.nodes, probabilities.shape[1]))
-        sums[self.first] = 1
-        for start, end, piece in self.edges:
-            sums[end] += sums[start] * probabilities[piece]
+        self.pieces = len(vocabulary)
+        word = np.repeat(np.arange(len(starts)), sizes)
+        room = (starts + sizes)[word] - np.arange(len(data))
+        at, beginning, size, edges = np.arange(len(data)), np.zeros(len(data), np.int64), 0, []
+        while len(at):
+            step = beginning * 256 + data[at + size]
+            size += 1
+            place = np.minimum(np.searchsorted(vocabulary.steps, step), len(vocabulary.steps) - 1)
+            known = vocabulary.steps[place] == step
+            at, place = at[known], place[known]
+            whole = vocabulary.found[place] >= 0
+            edges.append((at[whole], np.full(int(whole.sum()), size), vocabulary.found[place[whole]]))
+            longer = room[at] > size
+            at, beginning = at[longer], vocabulary.ends[place[longer]]
+        at, size, piece = (np.concatenate(part) for part in zip(*edges, strict=True)) if edges else np.zeros((3, 0), np.int64)
+        offset = at - starts[word[at]]
+        order = np.argsort(offset, kind="stable")
+        self.start = (at + word[at])[order]
+        self.end = self.start + size[order]
+        self.piece = piece[order]
+        bounds = np.cumsum(np.bincount(offset)).tolist()
+        self.steps = [slice(a, b) for a, b in zip([0, *bounds], bounds)]
+
+    def forward(self, chances: np.ndarray) -> np.ndarray:
+        """For each node and language, the logarithm of the summed probability of all ways from the word's start.
+
+        ``chances`` holds the logarithm of each piece's probability in each language.
+        """
+        sums = np.full((self.nodes, chances.shape[1]), -np.inf)
+        sums[self.first] = 0
+        for step in self.steps:
+            end = self.end[step]
+            sums[end] = np.logaddexp(sums[end], sums[self.start[step]] + chances[self.piece[step]])
         return sums
 
-    def expected_pieces(self, probabilities: np.ndarray, counts: np.ndarray) -> np.ndarray:
+    def expected_pieces(self, chances: np.ndarray, counts: np.ndarray) -> np.ndarray:
         """Expected uses of each piece in each language, with ``counts`` of each word and language."""
-        ahead, back = self.forward(probabilities), np.zeros((self.nodes, probabilities.shape[1]))
-        back[self.last] = counts / ahead[self.last]
-        uses = np.zeros_like(probabilities)
-        for start, end, piece in reversed(self.edges):
-            through = back[end] * probabilities[piece]
-            back[start] += through
-            for language in range(uses.shape[1]):
-                uses[:, language] += np.bincount(piece, through[:, language] * ahead[start, language], len(uses))
+        ahead, back = self.forward(chances), np.full((self.nodes, chances.shape[1]), -np.inf)
+        with np.errstate(divide="ignore"):
+            back[self.last] = np.log(counts) - ahead[self.last]
+        for step in reversed(self.steps):
+            # Pieces that start in the same node are added up one after the other.
+            np.logaddexp.at(back, self.start[step], back[self.end[step]] + chances[self.piece[step]])
+        uses = np.zeros_like(chances)
+        for language in range(uses.shape[1]):
+            through = np.exp(ahead[self.start, language] + chances[self.piece, language] + back[self.end, language])
+            uses[:, language] = np.bincount(self.piece, through, self.pieces)
         return uses
 
 
 @dataclass
 class LanguageModel:
-    """Languages, and the probability of each vocabulary piece in each of them."""
+    """Languages, and the logarithm of each vocabulary piece's probability in each of them."""
 
     languages: list[str]
-    vocabulary: np.ndarray
-    probabilities: np.ndarray
+    vocabulary: Pieces
+    chances: np.ndarray
 
 
 def fitted(labelled: DataFrame, vocabulary_path: str, documents: int = TRAINING_DOCUMENTS, rounds: int = ROUNDS) -> LanguageModel:
@@ -153,7 +194,7 @@ def fitted(labelled: DataFrame, vocabulary_path: str, documents: int = TRAINING_
     sizes = {r["lang"]: r["count"] for r in labelled.groupBy("lang").count().collect()}  # a row per language
     languages = sorted(sizes)
     if not languages:
-        return LanguageModel([], vocabulary, np.ones((len(vocabulary), 0)))
+        return LanguageModel([], vocabulary, np.zeros((len(vocabulary), 0)))
     number = F.create_map(*[F.lit(x) for pair in enumerate(languages) for x in reversed(pair)])
     share = F.create_map(*[F.lit(x) for lang in languages for x in (lang, documents / sizes[lang])])
     draw = F.pmod(F.xxhash64("doc_id"), F.lit(1 << 30)) / float(1 << 30)
@@ -177,11 +218,10 @@ def fitted(labelled: DataFrame, vocabulary_path: str, documents: int = TRAINING_
         chosen.mapInArrow(count, "word binary, language int, n long").groupBy("word", "language").agg(F.sum("n").alias("n")), "labelled-words"
     )
     # At first, a piece's probability falls with the square of what its bytes would have by themselves.
-    lengths = np.ceil(np.frexp(vocabulary.astype(np.float64))[1] / 8)
-    probabilities = np.repeat((1.0 / len(vocabulary) / lengths)[:, None], len(languages), axis=1)
+    chances = np.repeat(-np.log(len(vocabulary) * vocabulary.lengths)[:, None], len(languages), axis=1)
     for _ in range(rounds):
 
-        def expect(batches: Iterator[pa.RecordBatch], now: np.ndarray = probabilities) -> Iterator[pa.RecordBatch]:
+        def expect(batches: Iterator[pa.RecordBatch], now: np.ndarray = chances) -> Iterator[pa.RecordBatch]:
             uses = np.zeros_like(now)
             for batch in batches:
                 if not len(batch):
@@ -196,12 +236,12 @@ def fitted(labelled: DataFrame, vocabulary_path: str, documents: int = TRAINING_
                 [pa.array(piece), pa.array(language.astype(np.int32)), pa.array(uses[piece, language])], names=["piece", "language", "uses"]
             )
 
-        uses = np.full(probabilities.shape, PRIOR_COUNT)
+        uses = np.full(chances.shape, PRIOR_COUNT)
         # At most a row per piece and language.
         for r in words.mapInArrow(expect, "piece long, language int, uses double").groupBy("piece", "language").agg(F.sum("uses").alias("uses")).collect():
             uses[r["piece"], r["language"]] += r["uses"]
-        probabilities = uses / uses.sum(axis=0)
-    return LanguageModel(languages, vocabulary, probabilities)
+        chances = np.log(uses / uses.sum(axis=0))
+    return LanguageModel(languages, vocabulary, chances)
 
 
 def word_slices(texts: pa.Array) -> Iterator[tuple[int, Words]]:
@@ -222,7 +262,7 @@ def predicted(docs: DataFrame, model: LanguageModel) -> DataFrame:
             best, scores = [], []
             for _, words in word_slices(batch["text"]):
                 lattice = Lattice(words.data, words.starts, words.sizes, model.vocabulary)
-                logs = np.log(np.maximum(lattice.forward(model.probabilities)[lattice.last], 1e-300))
+                logs = lattice.forward(model.chances)[lattice.last]
                 sums = np.concatenate([np.zeros((1, logs.shape[1])), np.cumsum(logs[words.codes], axis=0)])[words.before]
                 likelihood = np.diff(sums, axis=0)
                 likelihood -= likelihood.max(axis=1, keepdims=True)

@@ -1,9 +1,13 @@
+import math
+from fractions import Fraction
+
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
 from cardlens.llm.encoding import tokenizer_file
-from cardlens.llm.language_id import Lattice, document_languages, fitted, piece_vocabulary, predicted
+from cardlens.llm.language_id import Lattice, Pieces, distinct_words, document_languages, fitted, piece_vocabulary, predicted
 
 VOCABULARY = "byte_bpe_multi_50k.tiktoken"
 
@@ -20,8 +24,7 @@ def all_cuts(word, chance):
 def test_forward_pass_and_expected_uses_sum_over_all_cuts():
     words = [b"abcab", b"a", b"cab", b"bbb"]
     pieces = [b"a", b"b", b"c", b"ab", b"bc", b"cab", b"bb"]
-    vocabulary = np.array(sorted(int.from_bytes(p, "little") for p in pieces), np.uint64)
-    names = sorted(pieces, key=lambda p: int.from_bytes(p, "little"))
+    vocabulary, names = Pieces(pieces), sorted(pieces)
     probabilities = np.random.default_rng(0).random((len(pieces), 2))
     sizes = np.array([len(w) for w in words])
     lattice = Lattice(np.frombuffer(b"".join(words), np.uint8), np.cumsum(sizes) - sizes, sizes, vocabulary)
@@ -32,11 +35,33 @@ def test_forward_pass_and_expected_uses_sum_over_all_cuts():
         for i, word in enumerate(words):
             cuts = all_cuts(word, chance)
             total = sum(p for p, _ in cuts)
-            assert lattice.forward(probabilities)[lattice.last[i], language] == pytest.approx(total)
+            assert np.exp(lattice.forward(np.log(probabilities))[lattice.last[i], language]) == pytest.approx(total)
             for p, cut in cuts:
                 for piece in cut:
                     uses[names.index(piece), language] += counts[i, language] * p / total
-    assert lattice.expected_pieces(probabilities, counts) == pytest.approx(uses)
+    assert lattice.expected_pieces(np.log(probabilities), counts) == pytest.approx(uses)
+
+
+def test_long_words_and_pieces_are_summed_whole():
+    # Made-up words: one of 9,000 letters, and one that is itself a piece.
+    texts = pa.array(["abc" * 3000 + " donaudampfschifffahrt", "ab"])
+    words = distinct_words(texts)
+    assert sorted(words.sizes.tolist()) == [2, 21, 9000]
+    chance = {b"a": 0.1, b"b": 0.2, b"ab": 0.05, b"abcabcabcabc": 0.3, b"donaudampfschifffahrt": 0.25} | {bytes([c]): 0.001 for c in b"cdefhimnoprstu"}
+    names = sorted(chance)
+    lattice = Lattice(words.data, words.starts, words.sizes, Pieces(names))
+    found = lattice.forward(np.log([[chance[p]] for p in names]))[lattice.last, 0]
+    text = words.data.tobytes()
+    for start, size, log in zip(words.starts, words.sizes, found, strict=True):
+        word, sums = text[start : start + size], [Fraction(1)]
+        for end in range(1, size + 1):
+            ways = (sums[end - len(p)] * Fraction(c) for p, c in chance.items() if len(p) <= end and word[end - len(p) : end] == p)
+            # Rounded to 200 binary digits, which keeps the fractions short.
+            total = sum(ways)
+            shift = total.denominator.bit_length() - total.numerator.bit_length() + 200
+            sums.append(Fraction(int(total * 2**shift), 2**shift))
+        exact = sums[-1]
+        assert log == pytest.approx(math.log(exact.numerator) - math.log(exact.denominator), rel=1e-9)
 
 
 def test_held_out_accuracy(spark, data_root):
