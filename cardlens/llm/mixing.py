@@ -18,7 +18,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from cardlens.llm.scratch import stored
@@ -36,8 +36,8 @@ SEED = 42
 #: Documents whose words are summed in one group; slots made from one row.
 GROUP_ROWS = 10_000
 SLOT_RUN = 65_536
-#: The largest primes below 2**31: each has no factor in common with any smaller number of blocks.
-PRIMES = (2147483647, 2147483629, 2147483587, 2147483579)
+#: Rounds of swaps that make up a permutation.
+SWAPS = 32
 
 
 def document_sizes(docs: DataFrame) -> DataFrame:
@@ -106,24 +106,37 @@ def placed_documents(sizes: DataFrame, targets: DataFrame) -> DataFrame:
     )
 
 
+def permuted(number: Column, size: Column, *key: Column) -> Column:
+    """Where a pseudorandom permutation of 0..size-1, chosen by ``key``, puts a number.
+
+    Each round pairs the numbers up by a random sum and swaps a pair or leaves
+    it, by a hash of its larger number. Both see the same hash, so no two
+    numbers ever meet, whatever the size is.
+    """
+
+    def swap(x: Column, turn: Column) -> Column:
+        other = F.pmod(F.pmod(F.xxhash64(*key, turn), size) - x, size)
+        return F.when(F.xxhash64(*key, turn, F.greatest(x, other)) % 2 == 0, other).otherwise(x)
+
+    return F.aggregate(F.sequence(F.lit(1), F.lit(SWAPS)), number.cast("long"), swap)
+
+
 def drawn_slots(targets: DataFrame, seed: int = SEED) -> DataFrame:
     """The mix as slots: shard, source_no, pass_no and the block that fills the slot."""
     shards = F.greatest(F.ceil(F.sum("slots").over(Window.partitionBy(F.lit(0))) / SHARD_BLOCKS), F.lit(1))
     runs = targets.withColumn("shards", shards).where(F.col("slots") > 0).select(
         "source_no", "blocks", "slots", "shards", F.explode(F.sequence(F.lit(0), F.floor((F.col("slots") - 1) / SLOT_RUN))).alias("run")
     )
-    prime = F.element_at(F.array(*[F.lit(p) for p in PRIMES]), F.pmod(F.hash("source_no", F.lit(seed)), F.lit(len(PRIMES))) + 1)
     first = F.col("run") * SLOT_RUN
     slots = runs.repartition("source_no", "run").select(
         "*", F.explode(F.sequence(first, F.least(first + SLOT_RUN, F.col("slots")) - 1)).alias("slot")
     )
-    turn = F.pmod(F.xxhash64("source_no", "pass_no", F.lit(seed)), F.col("blocks"))
     return slots.withColumn("pass_no", F.floor(F.col("slot") / F.col("blocks"))).select(
         F.pmod(F.xxhash64("source_no", "slot", F.lit(seed)), F.col("shards")).alias("shard"),
         "source_no",
         "slot",
         "pass_no",
-        F.pmod(F.col("slot") % F.col("blocks") * prime + turn, F.col("blocks")).alias("block"),
+        permuted(F.col("slot") % F.col("blocks"), F.col("blocks"), F.col("source_no"), F.col("pass_no"), F.lit(seed)).alias("block"),
     )
 
 

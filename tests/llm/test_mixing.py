@@ -1,8 +1,9 @@
 from collections import Counter
 
 import pytest
+from pyspark.sql import functions as F
 
-from cardlens.llm.mixing import document_sizes, mixed_documents, mixed_sources, source_targets
+from cardlens.llm.mixing import document_sizes, mixed_documents, mixed_sources, permuted, source_targets
 
 
 def levelled(sizes, weights=(3, 1, 2)):
@@ -60,5 +61,21 @@ def test_texts_hold_the_taken_words(spark, docs, tmp_path):
     assert all(set(c) <= set(original[d]) for d, c in mixed.items())
 
 
+def test_permutations_hit_every_number_once_and_leave_no_pattern(spark):
+    sizes = [1, 2, 3, 7, 64, 1000]
+    rows = spark.createDataFrame([(n, i) for n in sizes for i in range(n)], "size long, i long")
+    found = {n: {key: [0] * n for key in (1, 2)} for n in sizes}
+    for key in (1, 2):
+        for r in rows.select("size", "i", permuted(F.col("i"), F.col("size"), F.lit(key)).alias("to")).collect():
+            found[r["size"]][key][r.i] = r.to
+    assert all(sorted(order) == list(range(n)) for n, keys in found.items() for order in keys.values())
+    assert found[1000][1] != found[1000][2]
+    steps = Counter((b - a) % 1000 for a, b in zip(found[1000][1], found[1000][1][1:]))
+    assert max(steps.values()) < 10
+    # The first tenth of a pass takes blocks from all over the source, some close together.
+    assert len({place // 100 for place in found[1000][1][:100]}) == 10
+    assert 1 in {b - a for a, b in zip(sorted(found[1000][1][:100]), sorted(found[1000][1][:100])[1:])}
+
+
 def test_empty_table(spark):
     assert mixed_documents(spark.createDataFrame([], "doc_id long, source string, text string")).count() == 0
