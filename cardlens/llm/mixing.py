@@ -21,7 +21,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from cardlens.llm.scratch import stored
+from cardlens.llm.scratch import shuffle_partitions, stored
 from cardlens.llm.words import GAP, WORD, with_value, word_count
 
 BLOCK_WORDS = 128
@@ -35,9 +35,9 @@ SEED = 42
 
 #: Documents whose words are summed in one group; slots made from one row.
 GROUP_ROWS = 10_000
-SLOT_RUN = 65_536
+SLOT_RUN = 8_192
 #: Rounds of swaps that make up a permutation.
-SWAPS = 32
+SWAPS = 20
 
 
 def document_sizes(docs: DataFrame) -> DataFrame:
@@ -128,7 +128,7 @@ def drawn_slots(targets: DataFrame, seed: int = SEED) -> DataFrame:
         "source_no", "blocks", "slots", "shards", F.explode(F.sequence(F.lit(0), F.floor((F.col("slots") - 1) / SLOT_RUN))).alias("run")
     )
     first = F.col("run") * SLOT_RUN
-    slots = runs.repartition("source_no", "run").select(
+    slots = runs.repartition(shuffle_partitions(runs.sparkSession), "source_no", "run").select(
         "*", F.explode(F.sequence(first, F.least(first + SLOT_RUN, F.col("slots")) - 1)).alias("slot")
     )
     return slots.withColumn("pass_no", F.floor(F.col("slot") / F.col("blocks"))).select(
