@@ -29,37 +29,49 @@ def card_velocity_alerts(
     Records are grouped by card and period of ``recent_seconds``. A record's
     recent past lies in its own period and the one before, which is copied in;
     earlier periods enter as running totals. So a card with a large share of
-    all records is spread over its periods.
+    all records is spread over its periods. Within them every total runs on from
+    one end, so the time grows with a card's records, however many are recent.
     """
     content = ["card_id", "time_seconds", "amount", "class", *COMPONENTS]
+    length = recent_seconds * 1_000_000
     records = (
         read_table(spark, data_dir, "card_transactions")
         .select(*parsed_columns())
         .where("card_id IS NOT NULL AND time_seconds IS NOT NULL AND amount IS NOT NULL")
         .dropDuplicates(content)
         .select("card_id", F.greatest("time_seconds", F.lit(0.0)).alias("time"), F.greatest("amount", F.lit(0.0)).alias("amount"))
-        .withColumn("period", F.floor(F.col("time") / recent_seconds))
+        # Whole microseconds leave out a record exactly ``recent_seconds`` back.
+        .withColumn("micros", F.round(F.col("time") * 1e6).cast("long"))
+        .withColumn("period", F.expr(f"micros div {length}"))
     )
     totals = records.groupBy("card_id", "period").agg(F.count("*").alias("n"), F.sum("amount").alias("total"), F.min("time").alias("first"))
-    # What lies two periods back or more, seen from each period with records.
-    earlier = Window.partitionBy("card_id").orderBy("period").rangeBetween(Window.unboundedPreceding, -2)
+    # What lies in the last period, and two periods back or more, seen from each period with records.
+    periods = Window.partitionBy("card_id").orderBy("period")
+    last, earlier = periods.rangeBetween(-1, -1), periods.rangeBetween(Window.unboundedPreceding, -2)
     start = F.min("first").over(Window.partitionBy("card_id"))
     before = totals.select(
-        "card_id", "period", start.alias("card_start"), F.coalesce(F.sum("n").over(earlier), F.lit(0)).alias("old_n"), F.coalesce(F.sum("total").over(earlier), F.lit(0.0)).alias("old_total")
+        "card_id", "period", start.alias("card_start"),
+        *[F.coalesce(F.sum(c).over(w), F.lit(0)).alias(f"{name}_{c}") for name, w in (("last", last), ("old", earlier)) for c in ("n", "total")],
     )
     own = records.withColumn("copied", F.lit(False))
     spread = own.unionByName(records.withColumn("period", F.col("period") + 1).withColumn("copied", F.lit(True)))
-    # Whole microseconds leave out a record exactly ``recent_seconds`` back.
-    by_time = Window.partitionBy("card_id", "period").orderBy(F.round(F.col("time") * 1e6).cast("long"))
-    recent = by_time.rangeBetween(1 - recent_seconds * 1_000_000, 0)
-    past = by_time.rangeBetween(Window.unboundedPreceding, -recent_seconds * 1_000_000)
+    by_time = Window.partitionBy("card_id", "period").orderBy("micros")
+    so_far = by_time.rangeBetween(Window.unboundedPreceding, 0)
+    past = by_time.rangeBetween(Window.unboundedPreceding, -length)
+    later = Window.partitionBy("card_id", "period").orderBy(F.col("micros").desc()).rangeBetween(Window.unboundedPreceding, -1)
+    copied, fresh = F.when(F.col("copied"), F.col("amount")), F.when(~F.col("copied"), F.col("amount"))
     judged = (
-        spread.select(
-            "*", F.count("*").over(recent).alias("recent_n"), F.avg("amount").over(recent).alias("recent_mean"),
+        spread.withColumn("rest", F.when(F.col("copied"), F.coalesce(F.sum(copied).over(later), F.lit(0.0))))
+        .select(
+            "*", F.count(fresh).over(so_far).alias("own_n"), F.sum(fresh).over(so_far).alias("own_total"),
             F.count("*").over(past).alias("past_n"), F.coalesce(F.sum("amount").over(past), F.lit(0.0)).alias("past_total"),
+            # Amounts are not negative: the least rest is that after the latest past record.
+            F.min("rest").over(past).alias("past_rest"),
         )
         .where("NOT copied")
         .join(before, ["card_id", "period"])
+        .withColumn("recent_n", F.col("own_n") + F.col("last_n") - F.col("past_n"))
+        .withColumn("recent_mean", (F.col("own_total") + F.coalesce("past_rest", "last_total")) / F.col("recent_n"))
         .withColumn("history_n", F.col("past_n") + F.col("old_n"))
         .where((F.col("recent_n") >= least_records) & (F.col("history_n") >= least_records))
         .withColumn("days", F.greatest((F.col("time") - recent_seconds - F.col("card_start")) / 86_400, F.lit(1.0)))

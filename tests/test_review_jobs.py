@@ -1,3 +1,5 @@
+import re
+
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
@@ -39,3 +41,34 @@ def test_drift_is_the_largest_gap_between_distributions(spark, data_root):
         assert found[feature].distance == pytest.approx(gap)
         assert found[feature].train_mean == pytest.approx(train.mean())
     assert found["amount"].distance == pytest.approx(found["log_amount"].distance)
+
+
+def test_alerts_of_a_busy_card(spark, tmp_path):
+    # Made-up payments of one busy and one quiet card over five days, some at the same second.
+    random = np.random.default_rng(3)
+    cards = np.where(random.random(3000) < 0.9, 1, 2)
+    times = np.floor(random.uniform(0, 5 * 86_400, 3000) ** 2 / (5 * 86_400))
+    amounts = np.round(random.exponential(10, 3000), 2) * np.where(times > 300_000, 4, 1)
+    rows = [(int(c), float(t), str(a), float(i)) for i, (c, t, a) in enumerate(zip(cards, times, amounts))]
+    feed = spark.createDataFrame(rows, "card_id long, time double, amount string, v1 double").select("*", F.lit("0").alias("class"), *[F.lit(0.0).alias(c) for c in COMPONENTS[1:]])
+    feed.write.parquet(f"{tmp_path}/card_transactions.parquet")
+    alerts = review_jobs.card_velocity_alerts(spark, str(tmp_path))
+    # Frames that slide add up all recent records anew for each record.
+    frames = re.findall(r"specifiedwindowframe\(RangeFrame, ([^,]+), ([^)]+)\)", alerts._jdf.queryExecution().optimizedPlan().toString())
+    assert frames and all(start.startswith("unboundedpreceding") or start == end for start, end in frames)
+    found = {r.card_id: r for r in alerts.collect()}
+    for card in (1, 2):
+        t, a = times[cards == card], np.array([float(str(x)) for x in amounts[cards == card]])
+        judged = []
+        for now in t:
+            recent, history = a[(t > now - 86_400) & (t <= now)], a[t <= now - 86_400]
+            if min(len(recent), len(history)) >= 5:
+                days = max((now - 86_400 - t.min()) / 86_400, 1.0)
+                judged.append((recent.mean() > 3 * history.mean(), len(recent) > 3 * len(history) / days, now, len(recent), recent.mean()))
+        hits = [j for j in judged if j[0] or j[1]]
+        assert (card in found) == bool(hits)
+        if hits:
+            by_amount, by_rate, when, counts, means = map(np.array, zip(*hits))
+            assert tuple(found[card])[1:6] == (by_amount.sum(), by_rate.sum(), when.min(), when.max(), counts.max())
+            assert found[card].peak_mean_amount == pytest.approx(means.max())
+    assert found
