@@ -1,4 +1,6 @@
-from cardlens.ml.neighbours import block_counts
+import numpy as np
+
+from cardlens.ml.neighbours import block_counts, knn_neighbours
 
 
 def test_neighbour_search_copies_few_rows():
@@ -7,3 +9,19 @@ def test_neighbour_search_copies_few_rows():
     assert queries * t_blocks + train * q_blocks < 4 * (queries + train)
     assert block_counts(10, 5, 150_000, 150_000, 24) == (1, 1)
     assert block_counts(280_000, 280_000, 150_000, 150_000, 24) == (12, 2)
+
+
+def test_queries_see_only_earlier_rows(spark):
+    random = np.random.default_rng(4)
+    x, place = random.normal(size=(20_000, 2)), random.permutation(20_000)
+    train = spark.createDataFrame([(i, int(p), *map(float, r)) for i, (p, r) in enumerate(zip(place, x))], "source_row_id long, place long, a double, b double")
+    limits = {0: 3, 1: 500, 2: 19_000, 3: 2**62, 4: 0}
+    rows = {i: random.normal(size=2) for i in limits}
+    queries = spark.createDataFrame([(i, limits[i], *map(float, r)) for i, r in rows.items()], "source_row_id long, before long, a double, b double")
+    found = {}
+    for r in knn_neighbours(queries, train, ["a", "b"], k=7).orderBy("rank").collect():
+        found.setdefault(r.query_id, []).append(r.neighbour_id)
+    for i, limit in limits.items():
+        seen = np.flatnonzero(place < limit)
+        nearest = seen[np.argsort(np.linalg.norm(x[seen] - rows[i], axis=1))[:7]]
+        assert found.get(i, []) == nearest.tolist()
