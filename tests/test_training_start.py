@@ -1,7 +1,9 @@
+from threading import Event
+
 import pytest
 
 from cardlens.operators.sequence import BLOCK, block_frame
-from cardlens.plans import experiments
+from cardlens.plans import experiments, pipeline_jobs
 from cardlens.plans.layers import DataLayers
 from cardlens.plans.training_data import TrainingData
 from cardlens.sources.feed import read_table
@@ -25,3 +27,21 @@ def test_layers_are_built_before_models_share_them(spark, data_root, monkeypatch
     with pytest.raises(LookupError):
         experiments.train_models(spark, path, TrainingData(DataLayers(read_table(spark, path, "card_transactions"))))
     assert found == [True, True]
+
+
+def test_clustering_runs_beside_the_experiments(spark, monkeypatch):
+    begun, clustered = Event(), []
+
+    def cluster(session, folder):
+        begun.set()
+
+    def experiments_run(session, folder):
+        clustered.append(begun.wait(20))
+        raise LookupError
+
+    monkeypatch.setattr(pipeline_jobs, "data_layers_build", lambda session, folder: None)
+    monkeypatch.setattr(pipeline_jobs, "cluster_assignments", cluster)
+    monkeypatch.setattr(pipeline_jobs, "experiments_for_folder", experiments_run)
+    with pytest.raises(LookupError):
+        pipeline_jobs.model_training_run(spark, "unread")
+    assert clustered == [True]
