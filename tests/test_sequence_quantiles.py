@@ -59,3 +59,12 @@ def test_exact_quantiles_match_numpy(spark, limit):
     for c, arr in (("a", a), ("b", b)):
         for p in levels:
             assert got[(c, p)] == pytest.approx(float(np.quantile(arr, p)), rel=1e-12, abs=1e-12)
+
+
+def test_few_rows_are_placed_in_few_files(spark):
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.set("spark.sql.shuffle.partitions", "64")
+    try:
+        assert len(with_positions(_frame(spark), ["time_seconds", "source_row_id"], "p").inputFiles()) <= 8
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", before)
