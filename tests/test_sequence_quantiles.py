@@ -61,6 +61,20 @@ def test_exact_quantiles_match_numpy(spark, limit):
             assert got[(c, p)] == pytest.approx(float(np.quantile(arr, p)), rel=1e-12, abs=1e-12)
 
 
+def test_quantiles_of_many_columns_take_few_jobs(spark):
+    rng = np.random.default_rng(5)
+    x = rng.normal(size=(6000, 12)).round(3)
+    names = [f"c{i}" for i in range(12)]
+    df = spark.createDataFrame([tuple(map(float, r)) for r in x], ", ".join(f"{n} double" for n in names)).repartition(4).cache()
+    df.count()
+    spark.sparkContext.setJobGroup("quantiles", "")
+    got = column_quantiles(df, names, [0.5, 0.995], exact_limit=100)
+    jobs = len(spark.sparkContext.statusTracker().getJobIdsForGroup("quantiles"))
+    spark.sparkContext.setJobGroup("", "")
+    assert got == pytest.approx({(n, p): np.quantile(x[:, i], p) for i, n in enumerate(names) for p in (0.5, 0.995)}, abs=1e-12)
+    assert jobs <= 8
+
+
 def test_few_rows_are_placed_in_few_files(spark):
     before = spark.conf.get("spark.sql.shuffle.partitions")
     spark.conf.set("spark.sql.shuffle.partitions", "64")
