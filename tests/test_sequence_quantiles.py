@@ -3,7 +3,7 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from cardlens.operators.features import sequence_features
+from cardlens.operators.features import AmountStats, engineer_features, sequence_features
 from cardlens.operators.quantiles import column_quantiles
 from cardlens.operators.sequence import running_sums, with_positions
 
@@ -82,3 +82,10 @@ def test_few_rows_are_placed_in_few_files(spark):
         assert len(with_positions(_frame(spark), ["time_seconds", "source_row_id"], "p").inputFiles()) <= 8
     finally:
         spark.conf.set("spark.sql.shuffle.partitions", before)
+
+
+def test_blocks_are_shuffled_without_the_features_that_follow(spark, capsys):
+    rows = _frame(spark).selectExpr("*", "0 AS class", *[f"amount / {i} AS v{i}" for i in range(1, 29)])
+    engineer_features(rows, AmountStats(1.0, 1.0, 1.0, 90.0, 3000), place=F.col("source_row_id")).explain("formatted")
+    moved = [part for part in capsys.readouterr().out.split("\n\n") if "Exchange\n" in part and "_seq_block" in part]
+    assert moved and not any("log_amount" in part or "v_magnitude" in part for part in moved)
