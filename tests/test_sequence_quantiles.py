@@ -75,6 +75,18 @@ def test_quantiles_of_many_columns_take_few_jobs(spark):
     assert jobs <= 8
 
 
+def test_repeated_values_around_a_quantile_take_no_further_jobs(spark):
+    x = np.random.default_rng(8).normal(50.0, 20.0, size=(6000, 3)).round()
+    df = spark.createDataFrame([tuple(map(float, r)) for r in x], "a double, b double, c double").repartition(4).cache()
+    df.count()
+    spark.sparkContext.setJobGroup("repeated", "")
+    got = column_quantiles(df, ["a", "b", "c"], [0.25, 0.3], exact_limit=20)
+    jobs = len(spark.sparkContext.statusTracker().getJobIdsForGroup("repeated"))
+    spark.sparkContext.setJobGroup("", "")
+    assert got == pytest.approx({(n, p): np.quantile(x[:, i], p) for i, n in enumerate("abc") for p in (0.25, 0.3)}, abs=1e-12)
+    assert jobs <= 6
+
+
 def test_few_rows_are_placed_in_few_files(spark):
     before = spark.conf.get("spark.sql.shuffle.partitions")
     spark.conf.set("spark.sql.shuffle.partitions", "64")
