@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from cardlens.operators import cleaning, features, quality, summaries
-from cardlens.schema import COMPONENTS
+from cardlens.schema import COMPONENTS, DEDUP_KEY
 
 RAW = [
     # id, time, amount, class, v1, v2
@@ -92,3 +92,13 @@ def test_constant_amount_gives_zero_zscore(spark):
     out = features.amount_features(df, stats).collect()
     assert all(r["amount_zscore"] == 0.0 for r in out)
     assert not any(math.isnan(r["amount_zscore"]) for r in out)
+
+
+def test_only_rows_that_may_be_repeated_are_grouped(raw, monkeypatch):
+    repeated, single = cleaning.by_repeats(raw, DEDUP_KEY)
+    assert sorted(r[0] for r in repeated.select("source_row_id").collect()) == [0, 1]
+    kept = sorted(r[0] for r in cleaning.exact_dedup(raw).select("source_row_id").collect())
+    assert kept == [0, 2, 3, 4, 5, 6] and single.count() == 5
+    # With too many repeated rows to tell every task about them, all rows are grouped.
+    monkeypatch.setattr(cleaning, "MOST_SHARED", 0)
+    assert sorted(r[0] for r in cleaning.exact_dedup(raw).select("source_row_id").collect()) == kept
